@@ -52,6 +52,9 @@ def tiled_best(
     when nothing scores.
     """
     g = group or "_group"
+    # Fresh column identities: both sides may come from the same table.
+    probes = probes.select(*[F.col(f"`{c}`").alias(c) for c in probes.columns])
+    cands = cands.select(*[F.col(f"`{c}`").alias(c) for c in cands.columns])
     if group is None:
         probes = probes.withColumn(g, F.lit(0))
         cands = cands.withColumn(g, F.lit(0))
