@@ -194,3 +194,19 @@ def default_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def enforce_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.enforce_vocabulary(_t(spark, tables_dir, "cases"), _t(spark, tables_dir, "label_vocab"))
+
+
+def fuzzy_label(spark: SparkSession, tables_dir: str, threshold: float = 75.0) -> DataFrame:
+    v = P.case_versions(_t(spark, tables_dir, "cases"), "Email_Summary__c", "Subject", "Description").select(
+        "Id", "LastModifiedDate", T.weighted_text("Email_Summary__c", "Subject", "Description").alias("weighted_text"))
+    return C.fuzzy_label_rows(v, _t(spark, tables_dir, "label_vocab"), threshold)
+
+
+def classify_cascade(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.classify_cascade(_t(spark, tables_dir, "cases"), _t(spark, tables_dir, "keyword_rules"),
+                              _t(spark, tables_dir, "label_vocab"), _t(spark, tables_dir, "text_vectors"))
+
+
+def classify_unweighted(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return C.classify_unweighted(_t(spark, tables_dir, "cases"), _t(spark, tables_dir, "keyword_rules"),
+                                 _t(spark, tables_dir, "label_vocab"), _t(spark, tables_dir, "text_vectors"))
