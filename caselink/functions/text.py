@@ -88,6 +88,11 @@ def plain_company_key(c: Column | str) -> Column:
     return drop_tokens(base, LEGAL_FORMS)
 
 
+def plain_text_key(c: Column | str) -> Column:
+    """Lower-case, keep only ``a-z0-9`` (others become spaces), collapse and trim."""
+    return _squash(F.coalesce(_col(c), F.lit("")), "a-z0-9")
+
+
 def swap_last_first(c: Column | str) -> Column:
     """``Last, First[, ...]`` becomes ``First Last``; text after a second comma is lost."""
     c = F.coalesce(_col(c), F.lit(""))

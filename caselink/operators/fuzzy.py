@@ -27,29 +27,49 @@ def _ordered(c: pd.DataFrame) -> pd.DataFrame:
 
 # -- token sort --------------------------------------------------------------
 
-def token_sort_scorer(p: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-    """Best candidate key per probe by token-sort ratio."""
-    c = _ordered(c)
-    keys = c["ckey"].tolist()
-    ords = c["ord"].to_numpy()
-    sorted_keys = [S.token_sort_string(k) for k in keys]
+def _length_blocks(sorted_keys: list[str]):
+    """Candidate blocks of similar length, so short keys use one machine word
+    and a threshold can skip whole blocks by length."""
     lengths = np.array([len(s) for s in sorted_keys])
-    # Candidates of similar length share a block so short keys use one word.
+    edges = list(range(0, 65, 16)) + list(range(128, 1025, 64)) + [1 << 62]
     blocks = []
-    for lo, hi in ((0, 64), (65, 128), (129, 256), (257, 1 << 62)):
-        idx = np.nonzero((lengths >= lo) & (lengths <= hi))[0]
+    for lo, hi in zip(edges[:-1], edges[1:]):
+        idx = np.nonzero((lengths >= lo) & (lengths < hi))[0]
         if len(idx):
-            blocks.append((idx, S.CandidateBlock([sorted_keys[i] for i in idx])))
+            blocks.append((int(lengths[idx].min()), int(lengths[idx].max()), idx,
+                           S.CandidateBlock([sorted_keys[i] for i in idx])))
+    return blocks
+
+
+def token_sort_scorer(p: pd.DataFrame, c: pd.DataFrame, threshold: float | None = None) -> pd.DataFrame:
+    """Best candidate key per probe by token-sort ratio.
+
+    With a ``threshold`` only candidates whose length allows a score at or
+    above it are scored (``200 * min(la, lb) / (la + lb)`` caps the ratio), and
+    probes without such a candidate yield no row.
+    """
+    c = _ordered(c)
+    keys = c["ckey"].tolist()
+    ords = c["ord"].to_numpy()
+    blocks = _length_blocks([S.token_sort_string(k) for k in keys])
     rows = []
     for probe in p["pkey"].tolist():
         ps = S.token_sort_string(probe)
+        la = len(ps)
+        if threshold is not None:
+            lo = threshold * la / (200.0 - threshold) if threshold < 200 else float("inf")
+            hi = la * (200.0 - threshold) / threshold if threshold > 0 else float("inf")
         best_score, best_i = -1.0, -1
-        for idx, block in blocks:
+        for bmin, bmax, idx, block in blocks:
+            if threshold is not None and (bmax < lo or bmin > hi):
+                continue
             r = block.ratio(ps)
             j = int(np.argmax(r))
-            s, i = float(r[j]), int(idx[j])
-            if s > best_score or (s == best_score and i < best_i):
-                best_score, best_i = s, i
+            sc, i = float(r[j]), int(idx[j])
+            if sc > best_score or (sc == best_score and i < best_i):
+                best_score, best_i = sc, i
+        if best_i < 0 or (threshold is not None and best_score < threshold):
+            continue
         rows.append((probe, keys[best_i], int(ords[best_i]), best_score))
     return pd.DataFrame(rows, columns=["pkey", "best_key", "best_ord", "score"])
 
@@ -59,6 +79,11 @@ def token_sort_best(probes: DataFrame, cands: DataFrame) -> DataFrame:
     return tiled_best(probes, cands, "pkey", "ckey", token_sort_scorer)
 
 
+def threshold_token_sort_best(probes: DataFrame, cands: DataFrame, threshold: float) -> DataFrame:
+    """Best candidate per probe, only for probes that reach ``threshold``."""
+    return tiled_best(probes, cands, "pkey", "ckey", lambda p, c: token_sort_scorer(p, c, threshold))
+
+
 def account_key_candidates(accounts: DataFrame, key_fn=T.plain_company_key) -> DataFrame:
     """Distinct account keys with their first position and first namesake id."""
     return keyed_accounts(accounts, key_fn).groupBy(F.col("name_key").alias("ckey")).agg(
