@@ -61,9 +61,12 @@ def tiled_best(
     p_tiles = probes.groupBy(g).agg(F.count(F.lit(1)).alias("_np"))
     c_tiles = cands.groupBy(g).agg(F.count(F.lit(1)).alias("_nc"))
     # One row per group: bounded by the number of blocking keys.
+    # At least one probe tile per core while tiles keep 64 probes or more.
+    cores = probes.sparkSession.sparkContext.defaultParallelism
     tiles = p_tiles.join(c_tiles, g).select(
         g,
-        F.ceil(F.col("_np") / F.lit(probe_tile)).cast("int").alias("_P"),
+        F.greatest(F.ceil(F.col("_np") / F.lit(probe_tile)),
+                   F.least(F.lit(cores), F.ceil(F.col("_np") / F.lit(64)))).cast("int").alias("_P"),
         F.ceil(F.col("_nc") / F.lit(cand_tile)).cast("int").alias("_C"),
     )
     tiles = F.broadcast(tiles)

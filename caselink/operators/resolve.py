@@ -19,6 +19,7 @@ from caselink.operators import linking as L
 from caselink.operators import semantic as S
 from caselink.operators.index import first_by_key, keyed_accounts, keyed_contacts
 from caselink.operators.prep import case_versions
+from caselink.sources.tables import materialize
 
 KEY = ["Id", "LastModifiedDate"]
 
@@ -26,11 +27,11 @@ KEY = ["Id", "LastModifiedDate"]
 def _tiered(pending: DataFrame, tiers, out: str) -> DataFrame:
     """Run ``tiers`` in order; each is ``fn(remaining_versions) -> (Id, LMD, out, method)``."""
     found = []
-    remaining = pending
-    for tier in tiers:
-        hit = tier(remaining).where(F.col(out).isNotNull()).select(*KEY, out, "method")
+    remaining = materialize(pending, "tier-input")
+    for n, tier in enumerate(tiers):
+        hit = materialize(tier(remaining).where(F.col(out).isNotNull()).select(*KEY, out, "method"), f"tier-{n}")
         found.append(hit)
-        remaining = remaining.join(hit.select(*KEY), KEY, "left_anti")
+        remaining = materialize(remaining.join(hit.select(*KEY), KEY, "left_anti"), f"tier-{n}-rest")
     unresolved = remaining.select(*KEY, F.lit(None).cast("string").alias(out), F.lit("no_match").alias("method"))
     return reduce(DataFrame.unionByName, found + [unresolved])
 

@@ -20,7 +20,7 @@ from caselink.operators import prep as P
 from caselink.operators import purge as G
 from caselink.operators import resolve as R
 from caselink.sources import files
-from caselink.sources.tables import CASE_COLUMNS, new_output_path, read_table
+from caselink.sources.tables import CASE_COLUMNS, materialize, new_output_path, read_table
 
 KEY = ["Id", "LastModifiedDate"]
 
@@ -95,8 +95,8 @@ def resolve_hybrid(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_by_names(cases: DataFrame, accounts: DataFrame, contacts: DataFrame) -> DataFrame:
     """Fill missing ids from names: account tiers, contact tiers (hinted by the
     account found), then the account of the matched contact where still empty."""
-    acc = R.resolve_accounts(cases, accounts, contacts)
-    con = R.resolve_contacts(cases, contacts, acc.select(*KEY, "account_id"))
+    acc = materialize(R.resolve_accounts(cases, accounts, contacts), "accounts-resolved")
+    con = materialize(R.resolve_contacts(cases, contacts, acc.select(*KEY, "account_id")), "contacts-resolved")
     v = P.case_versions(cases, "AccountId", "ContactId")
     j = v.join(acc.withColumnRenamed("method", "account_method"), KEY).join(
         con.withColumnRenamed("method", "contact_method"), KEY)
@@ -161,8 +161,10 @@ def enrich_hybrid(cases: DataFrame, accounts: DataFrame, contacts: DataFrame, ru
     and defaults; overwrite labels where any text exists; clean the text."""
     versions = P.case_versions(cases, *[c for c in CASE_COLUMNS if c not in KEY])
     cleaned = P.clean_case_text(versions, TEXT_FIELDS)
-    resolved = R.hybrid_backfill(R.resolve_hybrid(cleaned, accounts, contacts, text_vectors), contacts)
-    labels = C.classify_cascade(cleaned, rules, vocab, text_vectors)
+    cleaned = materialize(cleaned, "cleaned-cases")
+    resolved = materialize(R.hybrid_backfill(R.resolve_hybrid(cleaned, accounts, contacts, text_vectors), contacts),
+                           "resolved")
+    labels = materialize(C.classify_cascade(cleaned, rules, vocab, text_vectors), "labels")
     wide = labels.groupBy(*KEY).agg(*[
         F.max(F.when(F.col("dimension") == d, F.col("label"))).alias(f"_{d}") for d in C.DIMENSIONS
     ])

@@ -44,3 +44,15 @@ def output_root(spark: SparkSession) -> str:
 def new_output_path(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared output root, unique to this run."""
     return f"{output_root(spark)}/caselink/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` below the shared output root and read it back.
+
+    Used between the tiers of long multi-stage jobs: it cuts the lineage (so
+    plans do not grow with every tier and a lost executor does not recompute
+    earlier tiers) and lets a result that is used twice be computed once.
+    """
+    path = new_output_path(df.sparkSession, label)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
