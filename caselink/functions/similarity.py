@@ -215,18 +215,87 @@ def _window_rows(m: int, n: int) -> tuple[np.ndarray, np.ndarray]:
     return arr[:, 0], arr[:, 1]
 
 
+ALL_ONES = np.uint64(0xFFFFFFFFFFFFFFFF)
+ROW_BATCH = 1 << 16
+
+
+def lcs_rows(bit_strings: list[str], row_bit: np.ndarray, seqs: list[str], row_seq: np.ndarray,
+             starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """LCS of ``bit_strings[row_bit[r]]`` with ``seqs[row_seq[r]][starts[r]:ends[r]]`` for every row.
+
+    All rows advance together through the bit-parallel recurrence, one window
+    character per step, with multi-word vectors (carries between 64-bit
+    words) for bit strings longer than 64 characters.  Rows are grouped by
+    word count so short strings never pay for long ones, and processed in
+    batches of ``ROW_BATCH`` rows to bound memory.
+    """
+    out = np.zeros(len(row_bit), dtype=np.int64)
+    if not len(row_bit):
+        return out
+    chars = sorted({ch for s in bit_strings for ch in s})
+    cid = {ch: j + 1 for j, ch in enumerate(chars)}
+    lens1 = np.array([len(s) for s in bit_strings], dtype=np.int64)
+    words_of = np.maximum(1, -(-lens1 // WORD))
+    maxlen = max(1, max(len(s) for s in seqs))
+    codes = np.zeros((len(seqs), maxlen), dtype=np.int32)
+    for k, s in enumerate(seqs):
+        if s:
+            codes[k, : len(s)] = [cid.get(ch, 0) for ch in s]
+    row_words = words_of[row_bit]
+    for nw in np.unique(row_words).tolist():
+        group = np.nonzero(row_words == nw)[0]
+        used = np.unique(row_bit[group])
+        local = {int(b): i for i, b in enumerate(used.tolist())}
+        pm = np.zeros((len(used), len(chars) + 1, nw), dtype=np.uint64)
+        full_w = np.zeros((len(used), nw), dtype=np.uint64)
+        for i, b in enumerate(used.tolist()):
+            for pos, ch in enumerate(bit_strings[b]):
+                pm[i, cid[ch], pos // WORD] |= np.uint64(1) << np.uint64(pos % WORD)
+            for w in range(nw):
+                bits = min(max(int(lens1[b]) - w * WORD, 0), WORD)
+                full_w[i, w] = ALL_ONES if bits == WORD else np.uint64((1 << bits) - 1)
+        lb = np.array([local[int(b)] for b in row_bit[group].tolist()], dtype=np.int64)
+        for lo in range(0, len(group), ROW_BATCH):
+            rows = group[lo: lo + ROW_BATCH]
+            b = lb[lo: lo + ROW_BATCH]
+            q = row_seq[rows]
+            st = starts[rows]
+            width = ends[rows] - st
+            full = full_w[b]
+            v = full.copy()
+            for j in range(int(width.max()) if len(width) else 0):
+                code = codes[q, np.minimum(st + j, maxlen - 1)]
+                code = np.where(j < width, code, 0)
+                u = v & pm[b, code]
+                if nw == 1:
+                    v = ((v + u) | (v ^ u)) & full
+                    continue
+                total = np.empty_like(v)
+                carry = np.zeros(len(rows), dtype=np.uint64)
+                for w in range(nw):
+                    t = v[:, w] + u[:, w]
+                    c1 = t < v[:, w]
+                    s = t + carry
+                    c2 = s < t
+                    total[:, w] = s
+                    carry = (c1 | c2).astype(np.uint64)
+                v = (total | (v ^ u)) & full
+            out[rows] = lens1[row_bit[rows]] - np.bitwise_count(v).sum(axis=1).astype(np.int64)
+    return out
+
+
 def partial_ratio_many(probe: str, others: list[str]) -> np.ndarray:
     """``partial_ratio(probe, other)`` for every other string, vectorized.
 
-    Every window of every pair becomes one row; all rows advance together
-    through the bit-parallel recurrence with the pair's shorter string as the
-    bit side.  Pairs whose shorter side exceeds 64 characters use the
-    Python-integer kernel.
+    Every window of every pair becomes one row of ``lcs_rows`` with the pair's
+    shorter string as the bit side.  Cut-short windows whose outer end holds a
+    character missing from the bit side are skipped: the next shorter window
+    of the same kind scores at least as high and is also a row.
     """
     out = np.zeros(len(others), dtype=np.float64)
     bit_sides: list[str] = []
-    rows_bit, rows_seq, rows_start, rows_end, rows_pair = [], [], [], [], []
     seqs: list[str] = []
+    rows_k, rows_start, rows_end, rows_pair = [], [], [], []
     for i, other in enumerate(others):
         pairs = [(probe, other)] if len(probe) != len(other) else [(probe, other), (other, probe)]
         for a, b in pairs:
@@ -234,99 +303,44 @@ def partial_ratio_many(probe: str, others: list[str]) -> np.ndarray:
             if not s1:
                 out[i] = max(out[i], 100.0 if not s2 else 0.0)
                 continue
-            if len(s1) > WORD:
-                out[i] = max(out[i], _partial_one_way(s1, s2))
-                continue
             starts, ends = _window_rows(len(s1), len(s2))
+            keep = _useful_windows(s1, s2, starts, ends)
             bit_sides.append(s1)
             seqs.append(s2)
             k = len(bit_sides) - 1
-            rows_bit.append(np.full(len(starts), k))
-            rows_seq.append(np.full(len(starts), k))
-            rows_start.append(starts)
-            rows_end.append(ends)
-            rows_pair.append(np.full(len(starts), i))
+            rows_k.append(np.full(int(keep.sum()), k))
+            rows_start.append(starts[keep])
+            rows_end.append(ends[keep])
+            rows_pair.append(np.full(int(keep.sum()), i))
     if not bit_sides:
         return out
-    bit = np.concatenate(rows_bit)
-    seq = np.concatenate(rows_seq)
+    k = np.concatenate(rows_k)
     start = np.concatenate(rows_start)
     end = np.concatenate(rows_end)
     pair = np.concatenate(rows_pair)
-    chars = sorted({ch for s in bit_sides for ch in s})
-    cid = {ch: j + 1 for j, ch in enumerate(chars)}
-    pm = np.zeros((len(bit_sides), len(chars) + 1), dtype=np.uint64)
-    for k, s in enumerate(bit_sides):
-        for pos, ch in enumerate(s):
-            pm[k, cid[ch]] |= np.uint64(1) << np.uint64(pos)
-    lens1 = np.array([len(s) for s in bit_sides], dtype=np.int64)
-    maxlen2 = max(len(s) for s in seqs)
-    codes = np.zeros((len(seqs), maxlen2), dtype=np.int64)
-    for k, s in enumerate(seqs):
-        codes[k, : len(s)] = [cid.get(ch, 0) for ch in s]
-    m_row = lens1[bit]
-    full = np.where(m_row >= WORD, np.uint64(0xFFFFFFFFFFFFFFFF),
-                    (np.uint64(1) << m_row.astype(np.uint64)) - np.uint64(1))
-    v = full.copy()
-    width = end - start
-    for j in range(int(width.max())):
-        active = j < width
-        pos = np.minimum(start + j, maxlen2 - 1)
-        mask = pm[bit, codes[seq, pos]]
-        mask = np.where(active, mask, np.uint64(0))
-        u = v & mask
-        v = ((v + u) | (v ^ u)) & full
-    lcs = m_row - np.bitwise_count(v).astype(np.int64)
-    ratio = (200.0 * lcs) / (m_row + width)
+    lcs = lcs_rows(bit_sides, k, seqs, k, start, end)
+    m_row = np.array([len(s) for s in bit_sides], dtype=np.int64)[k]
+    ratio = (200.0 * lcs) / (m_row + (end - start))
     best = np.full(len(others), -1.0)
     np.maximum.at(best, pair, ratio)
     return np.maximum(out, best)
 
 
+def _useful_windows(s1: str, s2: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Full windows, and cut-short windows whose outer end character occurs in ``s1``."""
+    m = len(s1)
+    chars = set(s1)
+    inside = np.array([ch in chars for ch in s2] or [False], dtype=bool)
+    short = (ends - starts) < m
+    at_left = starts == 0
+    outer = np.where(at_left, np.maximum(ends - 1, 0), starts)
+    return ~short | inside[np.minimum(outer, len(inside) - 1)]
+
+
 def window_lcs(bit_strings: list[str], row_bit: np.ndarray, seq: str,
                starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """LCS of ``bit_strings[row_bit[r]]`` with ``seq[starts[r]:ends[r]]`` per row.
-
-    Rows advance together through the bit-parallel recurrence; bit strings of
-    more than 64 characters fall back to the Python-integer kernel.
-    """
-    out = np.zeros(len(row_bit), dtype=np.int64)
-    if not len(row_bit):
-        return out
-    lens1 = np.array([len(s) for s in bit_strings], dtype=np.int64)
-    long_rows = np.nonzero(lens1[row_bit] > WORD)[0]
-    cache: dict[int, BitString] = {}
-    for r in long_rows:
-        b = int(row_bit[r])
-        if b not in cache:
-            cache[b] = BitString(bit_strings[b])
-        out[r] = cache[b].lcs(seq[starts[r]:ends[r]])
-    short = np.nonzero(lens1[row_bit] <= WORD)[0]
-    if not len(short):
-        return out
-    chars = sorted({ch for s in bit_strings for ch in s})
-    cid = {ch: j + 1 for j, ch in enumerate(chars)}
-    pm = np.zeros((len(bit_strings), len(chars) + 1), dtype=np.uint64)
-    for k, s in enumerate(bit_strings):
-        if len(s) <= WORD:
-            for pos, ch in enumerate(s):
-                pm[k, cid[ch]] |= np.uint64(1) << np.uint64(pos)
-    codes = np.array([cid.get(ch, 0) for ch in seq] or [0], dtype=np.int64)
-    bit = row_bit[short]
-    start = starts[short]
-    width = ends[short] - start
-    m_row = lens1[bit]
-    full = np.where(m_row >= WORD, np.uint64(0xFFFFFFFFFFFFFFFF),
-                    (np.uint64(1) << m_row.astype(np.uint64)) - np.uint64(1))
-    v = full.copy()
-    last = len(codes) - 1
-    for j in range(int(width.max()) if len(width) else 0):
-        active = j < width
-        mask = pm[bit, codes[np.minimum(start + j, last)]]
-        u = v & np.where(active, mask, np.uint64(0))
-        v = ((v + u) | (v ^ u)) & full
-    out[short] = m_row - np.bitwise_count(v).astype(np.int64)
-    return out
+    """LCS of ``bit_strings[row_bit[r]]`` with ``seq[starts[r]:ends[r]]`` per row."""
+    return lcs_rows(bit_strings, row_bit, [seq], np.zeros(len(row_bit), dtype=np.int64), starts, ends)
 
 
 def window_spans(m: int, n: int) -> tuple[np.ndarray, np.ndarray]:

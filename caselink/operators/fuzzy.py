@@ -19,6 +19,7 @@ from caselink.operators.index import keyed_accounts, keyed_contacts
 from caselink.operators.joins import lookup_join
 from caselink.operators.matching import tiled_best
 from caselink.operators.prep import case_versions
+from caselink.sources.tables import materialize
 
 
 def _ordered(c: pd.DataFrame) -> pd.DataFrame:
@@ -99,6 +100,13 @@ def contact_key_candidates(contacts: DataFrame, key_fn=T.names_person_key) -> Da
     )
 
 
+def _probe_table(v: DataFrame) -> DataFrame:
+    """Write the probing case versions once: the distinct probes, the tile
+    sizes, the hot-key count and the final join all read this one table
+    instead of each re-scanning and de-duplicating the case table."""
+    return materialize(v.select("Id", "LastModifiedDate", "_probe"), "fuzzy-probes")
+
+
 def _link(versions: DataFrame, probe_col: str, cands: DataFrame, best: DataFrame,
           threshold: float, out_id: str) -> DataFrame:
     ids = cands.select(F.col("ckey").alias("best_key"), "cid")
@@ -114,6 +122,7 @@ def _link(versions: DataFrame, probe_col: str, cands: DataFrame, best: DataFrame
 def token_sort_account_link(cases: DataFrame, accounts: DataFrame, threshold: float = 85.0) -> DataFrame:
     v = case_versions(cases, "AccountId", "Account_Name__c").where(T.is_blank("AccountId"))
     v = v.withColumn("_probe", T.plain_company_key("Account_Name__c")).where(F.col("_probe") != F.lit(""))
+    v = _probe_table(v)
     cands = account_key_candidates(accounts)
     best = token_sort_best(v.select(F.col("_probe").alias("pkey")).distinct(), cands.select("ckey", "ord"))
     return _link(v, "_probe", cands, best, threshold, "account_id")
@@ -122,6 +131,7 @@ def token_sort_account_link(cases: DataFrame, accounts: DataFrame, threshold: fl
 def token_sort_contact_link(cases: DataFrame, contacts: DataFrame, threshold: float = 85.0) -> DataFrame:
     v = case_versions(cases, "ContactId", "Contact_Name__c").where(T.is_blank("ContactId"))
     v = v.withColumn("_probe", T.names_person_key("Contact_Name__c")).where(F.col("_probe") != F.lit(""))
+    v = _probe_table(v)
     cands = contact_key_candidates(contacts)
     best = token_sort_best(v.select(F.col("_probe").alias("pkey")).distinct(), cands.select("ckey", "ord"))
     return _link(v, "_probe", cands, best, threshold, "contact_id")
@@ -291,7 +301,7 @@ def partial_token_account_link(cases: DataFrame, accounts: DataFrame, threshold:
     """Raw typed account name against company keys by partial token set."""
     v = case_versions(cases, "AccountId", "Account_Name__c").where(
         T.is_blank("AccountId") & ~T.is_blank("Account_Name__c"))
-    v = v.withColumn("_probe", F.col("Account_Name__c"))
+    v = _probe_table(v.withColumn("_probe", F.col("Account_Name__c")))
     cands = account_key_candidates(accounts, T.company_key)
     best = partial_token_best(v.select(F.col("_probe").alias("pkey")).distinct(), cands.select("ckey", "ord"))
     return _link(v, "_probe", cands, best, threshold, "account_id")
@@ -301,7 +311,7 @@ def mention_account_link(cases: DataFrame, accounts: DataFrame, threshold: float
     """An account named anywhere in the normalized free text."""
     v = case_versions(cases, "AccountId", "Email_Summary__c", "Subject", "Description").where(T.is_blank("AccountId"))
     v = v.withColumn("_probe", T.normalize_text(T.combine_text("Email_Summary__c", "Subject", "Description")))
-    v = v.where(F.col("_probe") != F.lit("")).select("Id", "LastModifiedDate", "_probe")
+    v = _probe_table(v.where(F.col("_probe") != F.lit("")))
     cands = account_key_candidates(accounts, T.company_key)
     best = partial_token_best(v.select(F.col("_probe").alias("pkey")).distinct(), cands.select("ckey", "ord"))
     return _link(v, "_probe", cands, best, threshold, "account_id")

@@ -61,12 +61,13 @@ def tiled_best(
     p_tiles = probes.groupBy(g).agg(F.count(F.lit(1)).alias("_np"))
     c_tiles = cands.groupBy(g).agg(F.count(F.lit(1)).alias("_nc"))
     # One row per group: bounded by the number of blocking keys.
-    # At least one probe tile per core while tiles keep 64 probes or more.
+    # At least four probe tiles per core while tiles keep 64 probes or more:
+    # probe costs vary with text length, and small tiles even out the tasks.
     cores = probes.sparkSession.sparkContext.defaultParallelism
     tiles = p_tiles.join(c_tiles, g).select(
         g,
         F.greatest(F.ceil(F.col("_np") / F.lit(probe_tile)),
-                   F.least(F.lit(cores), F.ceil(F.col("_np") / F.lit(64)))).cast("int").alias("_P"),
+                   F.least(F.lit(4 * cores), F.ceil(F.col("_np") / F.lit(64)))).cast("int").alias("_P"),
         F.ceil(F.col("_nc") / F.lit(cand_tile)).cast("int").alias("_C"),
     )
     tiles = F.broadcast(tiles)
@@ -96,6 +97,13 @@ def tiled_best(
         out[g] = p[g].iloc[0]
         return out[cols]
 
+    # Scoring cost follows string lengths, not shuffled bytes: a fixed-count
+    # repartition keeps adaptive execution from packing all tiles of a small
+    # shuffle into one task, and it already satisfies the cogroup's clustering.
+    spark = probes.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 4 * cores)
+    tp = tp.repartition(n, g, "_pt", "_ct")
+    tc = tc.repartition(n, g, "_pt", "_ct")
     scored = tp.groupBy(g, "_pt", "_ct").cogroup(tc.groupBy(g, "_pt", "_ct")).applyInPandas(run, schema)
     extra = [f.name for f in (extra_fields or [])]
     best = F.max_by(
