@@ -25,6 +25,13 @@ from pyspark.sql import types as T
 PROBE_TILE = 2048
 CAND_TILE = 4096
 
+_PANDAS_TYPES = {
+    T.LongType: "int64",
+    T.IntegerType: "int32",
+    T.DoubleType: "float64",
+    T.FloatType: "float32",
+}
+
 BEST_FIELDS = [
     T.StructField("best_key", T.StringType()),
     T.StructField("best_ord", T.LongType()),
@@ -89,13 +96,18 @@ def tiled_best(
         + BEST_FIELDS + (extra_fields or [])
     )
 
+    dtypes = {f.name: _PANDAS_TYPES.get(type(f.dataType), object) for f in schema.fields}
+
     def run(p: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
-        cols = [f.name for f in schema.fields]
+        # A tile pair may have one empty side, and a scorer may find nothing:
+        # typed empty frames keep the Arrow conversion well defined.
         if p.empty or c.empty:
-            return pd.DataFrame({name: [] for name in cols})
+            return pd.DataFrame({name: pd.Series([], dtype=t) for name, t in dtypes.items()})
         out = scorer(p, c)
+        if out.empty:
+            return pd.DataFrame({name: pd.Series([], dtype=t) for name, t in dtypes.items()})
         out[g] = p[g].iloc[0]
-        return out[cols]
+        return out[list(dtypes)].astype(dtypes)
 
     # Scoring cost follows string lengths, not shuffled bytes: a fixed-count
     # repartition keeps adaptive execution from packing all tiles of a small
