@@ -326,6 +326,57 @@ def partial_ratio_many(probe: str, others: list[str]) -> np.ndarray:
     return np.maximum(out, best)
 
 
+def partial_ratio_longer(probe: str, others: list[str]) -> np.ndarray:
+    """``partial_ratio(probe, other)`` for strings at least as long as ``probe``.
+
+    The probe is the bit side; the windows of every other string (cut short at
+    the left, full length, cut short at the right) are generated with array
+    arithmetic rather than per pair, and cut windows whose outer character is
+    missing from the probe are skipped.  Equal lengths are also tried the
+    other way round, as ``partial_ratio`` does.
+    """
+    out = np.zeros(len(others), dtype=np.float64)
+    m = len(probe)
+    if not others:
+        return out
+    if m == 0:
+        return np.array([100.0 if not o else 0.0 for o in others])
+    lens = np.array([len(o) for o in others], dtype=np.int64)
+    per = lens + m - 1
+    total = int(per.sum())
+    seq = np.repeat(np.arange(len(others)), per)
+    first = np.repeat(np.cumsum(per) - per, per)
+    t = np.arange(total, dtype=np.int64) - first
+    length = lens[seq]
+    full_n = length - m + 1
+    left = t < m - 1
+    full = (t >= m - 1) & (t < m - 1 + full_n)
+    right = ~left & ~full
+    u = t - (m - 1) - full_n
+    starts = np.where(left, 0, np.where(full, t - (m - 1), full_n + u))
+    ends = np.where(left, t + 1, np.where(full, t - (m - 1) + m, length))
+    chars = set(probe)
+    maxlen = int(lens.max())
+    inside = np.zeros((len(others), max(maxlen, 1)), dtype=bool)
+    for j, o in enumerate(others):
+        if o:
+            inside[j, : len(o)] = [ch in chars for ch in o]
+    outer = np.where(left, ends - 1, starts)
+    keep = full | inside[seq, np.minimum(outer, maxlen - 1)]
+    seq, starts, ends = seq[keep], starts[keep], ends[keep]
+    if len(seq):
+        lcs = lcs_rows([probe], np.zeros(len(seq), dtype=np.int64), others, seq, starts, ends)
+        ratio = (200.0 * lcs) / (m + (ends - starts))
+        best = np.full(len(others), -1.0)
+        np.maximum.at(best, seq, ratio)
+        out = np.maximum(out, best)
+    same = np.nonzero(lens == m)[0]
+    for j in same.tolist():
+        if out[j] < 100.0:
+            out[j] = max(out[j], _partial_one_way(others[j], probe))
+    return out
+
+
 def _useful_windows(s1: str, s2: str, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Full windows, and cut-short windows whose outer end character occurs in ``s1``."""
     m = len(s1)

@@ -217,63 +217,57 @@ def partial_token_scorer(p: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
 def _best_without_shared_word(ps, sets, set_lens, counts, cix) -> tuple[float, int]:
     """Exact best partial ratio of ``ps`` over all keys, pruned by upper bounds.
 
-    A key shorter than ``ps`` is compared with windows of ``ps``; prefix
-    character counts give every window's shared-character count, which caps
-    its ratio at ``200 * shared / (len(key) + len(window))``.  Other keys are
-    capped by whole-string counts.  Keys are visited by falling cap and only
-    windows whose cap can still win are scored exactly.
+    A key of length ``m`` can reach at most ``200 * s / (m' + s)`` where
+    ``m' = min(m, len(ps))`` and ``s`` is the shared character count capped at
+    ``m'`` (any window's LCS is at most its shared characters and its width).
+    Keys are visited by falling bound in chunks that double in size, and the
+    search stops once no remaining key can win.  Inside a chunk, a key shorter
+    than ``ps`` gets a per-window bound from prefix character counts, and only
+    windows whose bound can still win are scored exactly.
     """
     n = len(ps)
     k = counts.shape[1]
     codes = np.array([cix.get(ch, -1) for ch in ps], dtype=np.int64)
     onehot = np.zeros((n + 1, k), dtype=np.int32)
-    valid = codes >= 0
-    onehot[1:][valid, codes[valid]] = 1
+    valid = np.nonzero(codes >= 0)[0]
+    onehot[valid + 1, codes[valid]] = 1
     prefix = np.cumsum(onehot, axis=0)
-    key_bound = np.zeros(len(sets))
-    window_rows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
-    shorter = set_lens < n
-    for length in np.unique(set_lens[shorter]):
-        idx = np.nonzero(set_lens == length)[0]
-        starts, ends = S.window_spans(int(length), n)
-        wc = prefix[ends] - prefix[starts]
-        shared = np.minimum(wc[None, :, :], counts[idx][:, None, :]).sum(axis=2)
-        width = ends - starts
-        cap = 200.0 * np.minimum(shared, width[None, :]) / (length + width[None, :])
-        key_bound[idx] = cap.max(axis=1)
-        for r, i in enumerate(idx.tolist()):
-            window_rows[i] = (starts, ends, cap[r])
-    others = np.nonzero(~shorter)[0]
-    if len(others):
-        pc = onehot.sum(axis=0)
-        h = np.minimum(counts[others], pc[None, :]).sum(axis=1)
-        m = np.minimum(set_lens[others], n)
-        hh = np.minimum(h, m)
-        key_bound[others] = np.where(m + hh > 0, 200.0 * hh / np.maximum(m + hh, 1), 0.0)
-    order = np.lexsort((np.arange(len(sets)), -key_bound))
+    shared = np.minimum(counts, prefix[-1][None, :]).sum(axis=1)
+    m = np.minimum(set_lens, n)
+    s = np.minimum(shared, m)
+    bound = np.where(m + s > 0, 200.0 * s / np.maximum(m + s, 1), 0.0)
+    order = np.lexsort((np.arange(len(sets)), -bound))
+    spans: dict[int, tuple[np.ndarray, np.ndarray]] = {}
     best_s, best_i = -1.0, -1
-    pos = 0
+    pos, size = 0, CHUNK
     while pos < len(order):
-        chunk = order[pos: pos + CHUNK]
-        pos += CHUNK
-        live = (key_bound[chunk] > best_s) | ((key_bound[chunk] == best_s) & (chunk < best_i))
+        chunk = order[pos: pos + size]
+        pos += size
+        size *= 2
+        live = (bound[chunk] > best_s) | ((bound[chunk] == best_s) & (chunk < best_i))
         chunk = chunk[live]
         if not len(chunk):
             break
-        scores = {}
+        scores: dict[int, float] = {}
+        short = chunk[set_lens[chunk] < n]
+        longer = chunk[set_lens[chunk] >= n].tolist()
         bit_keys, row_bit, row_start, row_end = [], [], [], []
-        longer = []
-        for i in chunk.tolist():
-            if i in window_rows:
-                starts, ends, cap = window_rows[i]
-                keep = (cap > best_s) | ((cap == best_s) & (i < best_i))
-                if keep.any():
+        for length in np.unique(set_lens[short]).tolist():
+            idx = short[set_lens[short] == length]
+            if length not in spans:
+                spans[length] = S.window_spans(int(length), n)
+            starts, ends = spans[length]
+            wc = prefix[ends] - prefix[starts]
+            sh = np.minimum(wc[None, :, :], counts[idx][:, None, :]).sum(axis=2)
+            width = ends - starts
+            cap = 200.0 * np.minimum(sh, width[None, :]) / (length + width[None, :])
+            keep = (cap > best_s) | ((cap == best_s) & (idx[:, None] < best_i))
+            for r, i in enumerate(idx.tolist()):
+                if keep[r].any():
                     bit_keys.append(i)
-                    row_bit.append(np.full(int(keep.sum()), len(bit_keys) - 1))
-                    row_start.append(starts[keep])
-                    row_end.append(ends[keep])
-            else:
-                longer.append(i)
+                    row_bit.append(np.full(int(keep[r].sum()), len(bit_keys) - 1))
+                    row_start.append(starts[keep[r]])
+                    row_end.append(ends[keep[r]])
         if bit_keys:
             rb = np.concatenate(row_bit)
             st = np.concatenate(row_start)
@@ -285,11 +279,11 @@ def _best_without_shared_word(ps, sets, set_lens, counts, cix) -> tuple[float, i
             np.maximum.at(per_key, rb, ratio)
             scores.update(zip(bit_keys, per_key.tolist()))
         if longer:
-            scores.update(zip(longer, S.partial_ratio_many(ps, [sets[i] for i in longer]).tolist()))
+            scores.update(zip(longer, S.partial_ratio_longer(ps, [sets[i] for i in longer]).tolist()))
         for i in sorted(scores):
-            s = scores[i]
-            if s > best_s or (s == best_s and i < best_i):
-                best_s, best_i = s, i
+            sc = scores[i]
+            if sc > best_s or (sc == best_s and i < best_i):
+                best_s, best_i = sc, i
     return best_s, best_i
 
 

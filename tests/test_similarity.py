@@ -56,3 +56,12 @@ def test_partial_token_set_rules():
 def test_token_sort_string():
     assert S.token_sort_string("  b a\tc ") == "a b c"
     assert S.token_set_string("b a b") == "a b"
+
+
+@settings(max_examples=150, deadline=None)
+@given(text, st.lists(text, min_size=1, max_size=5))
+def test_partial_ratio_longer(probe, others):
+    others = [o for o in others if len(o) >= len(probe)] or [probe + "x"]
+    got = S.partial_ratio_longer(probe, others)
+    want = [S.partial_ratio_reference(probe, o) for o in others]
+    assert np.allclose(got, want)
