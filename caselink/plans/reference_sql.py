@@ -199,6 +199,132 @@ FROM t FULL OUTER JOIN u ON t.Id = u.Id
 """
 
 # Query name -> reference SQL.
+def _names_person(x: str) -> str:
+    return f"trim(regexp_replace(lower({_swap(x)}), '[^a-z0-9\\-]+', ' ', 'g'), ' ')"
+
+
+def _plain_company(x: str) -> str:
+    return (f"array_to_string(list_filter(string_split(trim(regexp_replace(lower(coalesce({x}, '')), "
+            f"'[^a-z0-9]+', ' ', 'g'), ' '), ' '), lambda w: w <> '' AND w NOT IN ({_LEGAL})), ' ')")
+
+
+KEYWORD_LABEL_SQL = f"""
+WITH v AS (SELECT Id, LastModifiedDate, {_norm('Email_Summary__c')} AS s, {_norm('Subject')} AS j,
+                  {_norm('Description')} AS d FROM {_VERSIONS}),
+sc AS (SELECT v.Id, v.LastModifiedDate, r.dimension, r.label, min(r.rule_ord) AS ro,
+              sum((3 * contains(v.s, r.keyword)::INT + 2 * contains(v.j, r.keyword)::INT
+                   + contains(v.d, r.keyword)::INT) * greatest(1, length(r.keyword) // 4))::BIGINT AS score
+       FROM v, keyword_rules r GROUP BY ALL HAVING score > 0),
+best AS (SELECT Id, LastModifiedDate, dimension, first(label ORDER BY score DESC, ro, label) AS label, max(score) AS score
+         FROM sc GROUP BY ALL)
+SELECT v.Id, v.LastModifiedDate, d.dimension, best.label, coalesce(best.score, 0)::BIGINT AS score
+FROM v CROSS JOIN (SELECT DISTINCT dimension FROM keyword_rules) d
+LEFT JOIN best ON best.Id = v.Id AND best.LastModifiedDate = v.LastModifiedDate AND best.dimension = d.dimension
+"""
+
+_VOCAB_RULE = (
+    "CASE WHEN {col} IS NULL OR {col} = '' OR {col} IN (SELECT label FROM label_vocab WHERE dimension = '{dim}') "
+    "THEN {col} ELSE (SELECT default_label FROM dl WHERE dimension = '{dim}') END AS {col}"
+)
+
+ENFORCE_VOCABULARY_SQL = f"""
+WITH dl AS ({DEFAULT_LABEL_SQL})
+SELECT Id, LastModifiedDate, {_VOCAB_RULE.format(col='Type', dim='type')},
+       {_VOCAB_RULE.format(col='Sub_Type__c', dim='sub_type')}, {_VOCAB_RULE.format(col='Category__c', dim='category')}
+FROM {_VERSIONS}
+"""
+
+FILL_BLANK_LABELS_SQL = f"""
+WITH fm AS ({CLASSIFY_FIRST_MATCH_SQL})
+SELECT v.Id, v.LastModifiedDate,
+       CASE WHEN {_blank('v.Type')} THEN fm.type ELSE v.Type END AS Type,
+       CASE WHEN {_blank('v.Sub_Type__c')} THEN fm.sub_type ELSE v.Sub_Type__c END AS Sub_Type__c,
+       CASE WHEN {_blank('v.Category__c')} THEN fm.category ELSE v.Category__c END AS Category__c
+FROM {_VERSIONS} v JOIN fm ON fm.Id = v.Id AND fm.LastModifiedDate = v.LastModifiedDate
+"""
+
+FILL_BLANK_IDS_SQL = f"""
+WITH a AS ({EXACT_ACCOUNT_LINK_SQL}), c AS ({EXACT_CONTACT_LINK_SQL})
+SELECT a.Id, a.LastModifiedDate, coalesce(a.account_id, '') AS AccountId, coalesce(c.contact_id, '') AS ContactId
+FROM a JOIN c ON a.Id = c.Id AND a.LastModifiedDate = c.LastModifiedDate
+"""
+
+ACCOUNT_VIA_CONTACT_SQL = f"""
+WITH keys AS (SELECT k, arg_min(AccountId, row_ord) FILTER (WHERE NOT {_blank('AccountId')}) AS aid
+              FROM (SELECT AccountId, row_ord, {_names_person('FullName')} AS k FROM contacts)
+              WHERE k <> '' GROUP BY k)
+SELECT v.Id, v.LastModifiedDate, keys.aid AS account_id
+FROM {_VERSIONS} v JOIN keys ON keys.k = {_names_person('v.Contact_Name__c')}
+"""
+
+PREFER_ACCOUNT_WITH_CONTACTS_SQL = f"""
+WITH keys AS (SELECT k, arg_min(Id, row_ord) FILTER (WHERE Id IN (SELECT AccountId FROM contacts
+                                                                 WHERE AccountId IS NOT NULL)) AS aid
+              FROM (SELECT Id, row_ord, {_plain_company('Name')} AS k FROM accounts) WHERE k <> '' GROUP BY k)
+SELECT v.Id, v.LastModifiedDate, keys.aid AS account_id,
+       CASE WHEN keys.aid IS NOT NULL THEN 'exact_with_contact_preference' END AS method
+FROM {_VERSIONS} v JOIN keys ON keys.k = {_plain_company('v.Account_Name__c')}
+WHERE NOT {_blank('v.Contact_Name__c')}
+"""
+
+PREFER_CONTACT_IN_ACCOUNT_SQL = f"""
+WITH hint AS ({EXACT_ACCOUNT_LINK_SQL}),
+ck AS (SELECT Id, row_ord, AccountId, {_names_person('FullName')} AS k FROM contacts),
+vv AS (SELECT v.Id, v.LastModifiedDate, {_names_person('v.Contact_Name__c')} AS k, hint.account_id AS h
+       FROM {_VERSIONS} v JOIN hint ON hint.Id = v.Id AND hint.LastModifiedDate = v.LastModifiedDate)
+SELECT vv.Id, vv.LastModifiedDate,
+       coalesce(arg_min(ck.Id, ck.row_ord) FILTER (WHERE ck.AccountId = vv.h), arg_min(ck.Id, ck.row_ord)) AS contact_id,
+       CASE WHEN count(*) FILTER (WHERE ck.AccountId = vv.h) > 0 THEN 'exact_with_account_pref' ELSE 'exact' END
+         AS method
+FROM vv JOIN ck ON ck.k = vv.k
+WHERE vv.k <> ''
+GROUP BY vv.Id, vv.LastModifiedDate
+"""
+
+BACKFILL_ACCOUNT_FROM_CONTACT_SQL = f"""
+WITH a AS ({EXACT_ACCOUNT_LINK_SQL}), c AS ({EXACT_CONTACT_LINK_SQL})
+SELECT a.Id, a.LastModifiedDate,
+       CASE WHEN a.account_id IS NULL AND c.method = 'exact' AND NOT {_blank('ct.AccountId')} THEN ct.AccountId
+            ELSE a.account_id END AS account_id,
+       c.contact_id
+FROM a JOIN c ON a.Id = c.Id AND a.LastModifiedDate = c.LastModifiedDate
+LEFT JOIN contacts ct ON c.method = 'exact' AND ct.Id = c.contact_id
+"""
+
+WEIGHTED_CASE_TEXT_SQL = f"""
+SELECT Id, LastModifiedDate,
+       {_norm("concat_ws(' ', coalesce(Email_Summary__c, ''), coalesce(Email_Summary__c, ''), coalesce(Email_Summary__c, ''), coalesce(Subject, ''), coalesce(Subject, ''), coalesce(Description, ''))")} AS weighted_text
+FROM {_VERSIONS}
+"""
+
+
+def _clean_field(x: str) -> str:
+    return f"{_strip(f'replace(replace({x}, {chr(39)}_x000D_{chr(39)}, {chr(39)} {chr(39)}), chr(10), {chr(39)} {chr(39)})')} AS {x}"
+
+
+CLEAN_CASE_TEXT_FIELDS_SQL = f"""
+SELECT Id, LastModifiedDate, {_clean_field('Email_Summary__c')}, {_clean_field('Subject')}, {_clean_field('Description')}
+FROM cases
+"""
+
+EXCLUDE_REPLIES_SQL = f"""
+SELECT c.Id, c.LastModifiedDate FROM {_VERSIONS} c
+WHERE NOT EXISTS (SELECT 1 FROM purge_rules r WHERE r.rule_set = 'main' AND r.effect = 'spare'
+                  AND r.column_name = 'Subject' AND r.op = 'like' AND c.Subject IS NOT NULL
+                  AND {_PURGE_LIKE.format(col='c.Subject')})
+"""
+
+EXTRACT_CASES_SQL = f"""
+SELECT Id, LastModifiedDate, AccountId, ContactId, Account_Name__c, Description, Email_Summary__c, Type,
+       Sub_Type__c, Category__c FROM {_VERSIONS}
+"""
+
+DEDUPE_CASE_ROWS_SQL = """
+SELECT DISTINCT Id, AccountId, ContactId, Account_Name__c, Contact_Name__c, Email_Summary__c, Subject, Description,
+       Type, Sub_Type__c, Category__c, Status, Assign_To__c, SuppliedName, SuppliedEmail, CreatedDate, LastModifiedDate
+FROM cases
+"""
+
 REFERENCE_SQL = {
     "normalize_company_names": NORMALIZE_COMPANY_NAMES_SQL,
     "normalize_contact_names": NORMALIZE_CONTACT_NAMES_SQL,
@@ -217,4 +343,17 @@ REFERENCE_SQL = {
     "purge_auto_cases": PURGE_AUTO_CASES_SQL,
     "delete_auto_cases": DELETE_AUTO_CASES_SQL,
     "upsert_case_updates": UPSERT_CASE_UPDATES_SQL,
+    "keyword_label": KEYWORD_LABEL_SQL,
+    "enforce_vocabulary": ENFORCE_VOCABULARY_SQL,
+    "fill_blank_labels": FILL_BLANK_LABELS_SQL,
+    "fill_blank_ids": FILL_BLANK_IDS_SQL,
+    "account_via_contact": ACCOUNT_VIA_CONTACT_SQL,
+    "prefer_account_with_contacts": PREFER_ACCOUNT_WITH_CONTACTS_SQL,
+    "prefer_contact_in_account": PREFER_CONTACT_IN_ACCOUNT_SQL,
+    "backfill_account_from_contact": BACKFILL_ACCOUNT_FROM_CONTACT_SQL,
+    "weighted_case_text": WEIGHTED_CASE_TEXT_SQL,
+    "clean_case_text_fields": CLEAN_CASE_TEXT_FIELDS_SQL,
+    "exclude_replies": EXCLUDE_REPLIES_SQL,
+    "extract_cases": EXTRACT_CASES_SQL,
+    "dedupe_case_rows": DEDUPE_CASE_ROWS_SQL,
 }
