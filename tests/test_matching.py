@@ -165,3 +165,40 @@ def test_scorer_handles_empty_sides():
     cands = pd.DataFrame({"ckey": ["a"], "ord": [0]})
     assert Z.token_sort_scorer(empty, cands).empty
     assert Z.partial_token_scorer(pd.DataFrame({"pkey": ["   "]}), cands).empty
+
+
+def test_review_queue_equals_brute_force(spark, tables):
+    cases, accounts = tables
+    got = {r.account_name: (r.best_match, round(r.score, 6)) for r in Z.review_queue(cases, accounts, "account").collect()}
+    cands = candidates(spark, T.plain_company_key)
+    first_name = {}
+    for aid, name, ord_ in sorted(ACCOUNTS, key=lambda a: a[2]):
+        first_name.setdefault(aid, name)
+    names = sorted({c[2] for c in CASES if not (c[1] or "").strip() and c[2] is not None})
+    keys = keyed(spark, T.plain_company_key, names)
+    want = {}
+    for raw, key in zip(names, keys):
+        if not key:
+            continue
+        s, best_key, aid = brute_best(key, cands, lambda a, b: S.ratio_reference(
+            S.token_sort_string(a), S.token_sort_string(b)))
+        if s < 85.0:
+            want[raw] = (first_name[aid], round(s, 6))
+    assert got == want
+
+
+def test_review_log_is_written_only_with_rows(spark, tables):
+    import glob
+
+    from caselink.plans.matching import with_review_log
+    from caselink.sources.tables import output_root
+
+    cases, accounts = tables
+    queue = Z.review_queue(cases, accounts, "account")
+    log = with_review_log(queue, "review-test")
+    assert log.count() == queue.count() > 0
+    written = glob.glob(f"{output_root(spark)}/caselink/review-test-*/review_log/*.csv")
+    assert written
+    empty = with_review_log(queue.limit(0), "review-empty")
+    assert empty.count() == 0
+    assert not glob.glob(f"{output_root(spark)}/caselink/review-empty-*/review_log")
