@@ -325,6 +325,38 @@ SELECT DISTINCT Id, AccountId, ContactId, Account_Name__c, Contact_Name__c, Emai
 FROM cases
 """
 
+def _cosine(a: str, b: str) -> str:
+    return (f"CASE WHEN list_dot_product({a}::DOUBLE[], {a}::DOUBLE[]) = 0 "
+            f"OR list_dot_product({b}::DOUBLE[], {b}::DOUBLE[]) = 0 THEN 0.0 "
+            f"ELSE list_dot_product({a}::DOUBLE[], {b}::DOUBLE[]) / (sqrt(list_dot_product({a}::DOUBLE[], {a}::DOUBLE[])) "
+            f"* sqrt(list_dot_product({b}::DOUBLE[], {b}::DOUBLE[]))) END")
+
+
+def _semantic_link(lookup: str, kind: str, out: str) -> str:
+    return f"""
+WITH c AS (SELECT vec_key AS Id, vec FROM text_vectors WHERE kind = 'case'),
+k AS (SELECT t.vec_key AS key, t.vec, l.row_ord FROM text_vectors t JOIN {lookup} l ON l.Id = t.vec_key
+      WHERE t.kind = '{kind}'),
+s AS (SELECT c.Id, k.key, k.row_ord, {_cosine('c.vec', 'k.vec')} AS score FROM c, k)
+SELECT Id, first(key ORDER BY score DESC, row_ord) AS best_{out}, max(score) AS score,
+       CASE WHEN max(score) >= 0.80 THEN first(key ORDER BY score DESC, row_ord) END AS {out}_id
+FROM s GROUP BY Id
+"""
+
+
+SEMANTIC_ACCOUNT_LINK_SQL = _semantic_link("accounts", "account", "account")
+SEMANTIC_CONTACT_LINK_SQL = _semantic_link("contacts", "contact", "contact")
+
+SEMANTIC_LABEL_SQL = f"""
+WITH c AS (SELECT vec_key AS Id, vec FROM text_vectors WHERE kind = 'case'),
+l AS (SELECT DISTINCT v.dimension, v.label, v.label_ord, t.vec FROM label_vocab v
+      JOIN text_vectors t ON t.vec_key = v.vec_key),
+s AS (SELECT c.Id, l.dimension, l.label, l.label_ord, {_cosine('c.vec', 'l.vec')} AS score FROM c, l)
+SELECT Id, dimension, first(label ORDER BY score DESC, label_ord) AS best_label, max(score) AS score,
+       CASE WHEN max(score) >= 0.55 THEN first(label ORDER BY score DESC, label_ord) END AS label
+FROM s GROUP BY Id, dimension
+"""
+
 REFERENCE_SQL = {
     "normalize_company_names": NORMALIZE_COMPANY_NAMES_SQL,
     "normalize_contact_names": NORMALIZE_CONTACT_NAMES_SQL,
@@ -356,4 +388,7 @@ REFERENCE_SQL = {
     "exclude_replies": EXCLUDE_REPLIES_SQL,
     "extract_cases": EXTRACT_CASES_SQL,
     "dedupe_case_rows": DEDUPE_CASE_ROWS_SQL,
+    "semantic_account_link": SEMANTIC_ACCOUNT_LINK_SQL,
+    "semantic_contact_link": SEMANTIC_CONTACT_LINK_SQL,
+    "semantic_label": SEMANTIC_LABEL_SQL,
 }
