@@ -5,6 +5,8 @@
   several salted tasks (the lookup row is copied once per salt), so a single
   account named by a third of all cases never lands in one task.  Catalyst and
   adaptive execution still pick broadcast or sort-merge for the salted join.
+  The hot-key table is bounded by rows / ``hot_rows`` and checked before it
+  is collected.
 * ``collect_bounded`` brings a small rule or vocabulary table to the driver
   only after proving it has at most ``limit`` rows.
 * ``global_rank`` numbers rows in a total order without moving all rows into
@@ -17,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from caselink.sources.tables import materialize
+
 HOT_ROWS_CONF = "caselink.hotKeyRows"
 DEFAULT_HOT_ROWS = 2_000_000
 
@@ -27,6 +31,9 @@ def hot_rows_setting(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_HOT_ROWS
 
 
+MAX_HOT_KEYS = 100_000
+
+
 def lookup_join(
     probe: DataFrame,
     lookup: DataFrame,
@@ -36,20 +43,31 @@ def lookup_join(
 ) -> DataFrame:
     """Left join ``probe`` to ``lookup`` (unique on ``key``), splitting hot keys.
 
+    The hot keys are found with one map-side-combined count over the probe
+    and brought to the driver once (at most rows / ``hot_rows`` of them), so
+    the probe side and the lookup side salt from the same small table without
+    re-running the probe's plan.  Without hot keys this is a plain left join.
+
     ``salt_source`` is a deterministic per-row value (for instance a hash of
     the row's id) so a re-run task after an executor loss assigns the same
     salt.  Null keys never match and keep salt 0.
     """
     hot_rows = hot_rows or hot_rows_setting(probe)
-    hot = (
+    counted = (
         probe.where(F.col(key).isNotNull())
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_n"))
         .where(F.col("_n") > hot_rows)
         .select(key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts"))
     )
-    # At most rows/hot_rows keys can be hot, so this side is bounded by design.
-    hot = F.broadcast(hot)
+    found = counted.limit(MAX_HOT_KEYS + 1).collect()
+    if not found:
+        return probe.join(lookup, key, "left")
+    spark = probe.sparkSession
+    if len(found) <= MAX_HOT_KEYS:
+        hot = F.broadcast(spark.createDataFrame(found, counted.schema))
+    else:
+        hot = materialize(counted, "hot-keys")
     salted_probe = (
         probe.join(hot, key, "left")
         .withColumn(
