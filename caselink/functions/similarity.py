@@ -364,16 +364,33 @@ def partial_ratio_longer(probe: str, others: list[str]) -> np.ndarray:
     outer = np.where(left, ends - 1, starts)
     keep = full | inside[seq, np.minimum(outer, maxlen - 1)]
     seq, starts, ends = seq[keep], starts[keep], ends[keep]
-    if len(seq):
-        lcs = lcs_rows([probe], np.zeros(len(seq), dtype=np.int64), others, seq, starts, ends)
+    bits = np.zeros(len(seq), dtype=np.int64)
+    pair = seq
+    bit_strings = [probe]
+    # Equal lengths: also the other string as the bit side, windows over the probe.
+    same = np.nonzero(lens == m)[0].tolist()
+    if same:
+        ws, we = _window_rows(m, m)
+        extra_bits, extra_starts, extra_ends, extra_pair = [], [], [], []
+        for j in same:
+            k = _useful_windows(others[j], probe, ws, we)
+            bit_strings.append(others[j])
+            extra_bits.append(np.full(int(k.sum()), len(bit_strings) - 1))
+            extra_starts.append(ws[k])
+            extra_ends.append(we[k])
+            extra_pair.append(np.full(int(k.sum()), j))
+        bits = np.concatenate([bits, *extra_bits])
+        starts = np.concatenate([starts, *extra_starts])
+        ends = np.concatenate([ends, *extra_ends])
+        pair = np.concatenate([pair, *extra_pair])
+    if len(pair):
+        seqs = list(others) + [probe]
+        row_seq = np.where(bits == 0, pair, len(others))
+        lcs = lcs_rows(bit_strings, bits, seqs, row_seq, starts, ends)
         ratio = (200.0 * lcs) / (m + (ends - starts))
         best = np.full(len(others), -1.0)
-        np.maximum.at(best, seq, ratio)
+        np.maximum.at(best, pair, ratio)
         out = np.maximum(out, best)
-    same = np.nonzero(lens == m)[0]
-    for j in same.tolist():
-        if out[j] < 100.0:
-            out[j] = max(out[j], _partial_one_way(others[j], probe))
     return out
 
 

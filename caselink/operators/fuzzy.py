@@ -192,23 +192,28 @@ def partial_token_scorer(p: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
         for ch in s:
             counts[i, cix[ch]] += 1
     set_lens = np.array([len(s) for s in sets])
+    # The score depends only on the probe's set of words, so probes that
+    # differ in word order or repeats share one search.
+    found: dict[str, tuple[float, int]] = {}
     rows = []
     for probe in p["pkey"].tolist():
         words = set(probe.split())
         if not words:
             continue
         ps = " ".join(sorted(words))
-        hits = [first_with[w] for w in words if w in first_with]
-        if hits:
-            best_i = min(hits)
-            for i in range(best_i):
-                s = sets[i]
-                if (len(ps) <= len(s) and ps in s) or (len(s) < len(ps) and s in ps):
-                    best_i = i
-                    break
-            rows.append((probe, keys[best_i], int(ords[best_i]), 100.0))
-            continue
-        best_s, best_i = _best_without_shared_word(ps, sets, set_lens, counts, cix)
+        if ps not in found:
+            hits = [first_with[w] for w in words if w in first_with]
+            if hits:
+                best_i = min(hits)
+                for i in range(best_i):
+                    s = sets[i]
+                    if (len(ps) <= len(s) and ps in s) or (len(s) < len(ps) and s in ps):
+                        best_i = i
+                        break
+                found[ps] = (100.0, best_i)
+            else:
+                found[ps] = _best_without_shared_word(ps, sets, set_lens, counts, cix)
+        best_s, best_i = found[ps]
         if best_i >= 0:
             rows.append((probe, keys[best_i], int(ords[best_i]), best_s))
     return pd.DataFrame(rows, columns=["pkey", "best_key", "best_ord", "score"])
