@@ -357,6 +357,48 @@ SELECT Id, dimension, first(label ORDER BY score DESC, label_ord) AS best_label,
 FROM s GROUP BY Id, dimension
 """
 
+FILTER_BLANK_KEYS_SQL = f"""
+SELECT 'account' AS kind, Id, {_company('Name')} AS match_key FROM accounts WHERE {_company('Name')} <> ''
+UNION ALL
+SELECT 'contact' AS kind, Id, {_person('FullName')} AS match_key FROM contacts WHERE {_person('FullName')} <> ''
+"""
+
+UNION_LOOKUP_EXPORTS_SQL = """
+SELECT DISTINCT 'account' AS source, Id, Name, '' AS FirstName, '' AS LastName, '' AS FullName, '' AS AccountId,
+       '' AS Email, row_ord FROM accounts
+UNION ALL
+SELECT DISTINCT 'contact' AS source, Id, '' AS Name, FirstName, LastName, FullName, AccountId, Email, row_ord
+FROM contacts
+"""
+
+LOAD_LOOKUP_EXPORTS_SQL = """
+SELECT 'account' AS kind, Id, Name AS name, NULL::VARCHAR AS account_id, row_ord FROM accounts
+UNION ALL
+SELECT 'contact' AS kind, Id, FullName AS name, AccountId AS account_id, row_ord FROM contacts
+"""
+
+CLEAN_SHEET_CELLS_SQL = f"""
+SELECT path, sheet, row_ord,
+       list_transform(cells, lambda c: {_strip("regexp_replace(replace(coalesce(c, ''), '_x000D_', ' '), '[\r\n\t]', ' ', 'g')")})
+         AS cells
+FROM sheet_rows
+"""
+
+TRIM_HEADERS_SQL = f"""
+SELECT path, sheet, list_transform(cells, lambda c: {_strip('c')}) AS headers FROM sheet_rows WHERE row_ord = 0
+"""
+
+ACCOUNT_NAME_INDEX_SQL = f"""
+SELECT k AS name_key, list({{'Id': Id, 'Name': Name}} ORDER BY row_ord) AS candidates, min(row_ord) AS first_ord
+FROM (SELECT Id, Name, row_ord, {_company('Name')} AS k FROM accounts) WHERE k <> '' GROUP BY k
+"""
+
+CONTACT_NAME_INDEX_SQL = f"""
+SELECT k AS person_key, list({{'Id': Id, 'AccountId': AccountId}} ORDER BY row_ord) AS candidates,
+       min(row_ord) AS first_ord
+FROM (SELECT Id, AccountId, row_ord, {_person('FullName')} AS k FROM contacts) WHERE k <> '' GROUP BY k
+"""
+
 REFERENCE_SQL = {
     "normalize_company_names": NORMALIZE_COMPANY_NAMES_SQL,
     "normalize_contact_names": NORMALIZE_CONTACT_NAMES_SQL,
@@ -391,4 +433,11 @@ REFERENCE_SQL = {
     "semantic_account_link": SEMANTIC_ACCOUNT_LINK_SQL,
     "semantic_contact_link": SEMANTIC_CONTACT_LINK_SQL,
     "semantic_label": SEMANTIC_LABEL_SQL,
+    "filter_blank_keys": FILTER_BLANK_KEYS_SQL,
+    "union_lookup_exports": UNION_LOOKUP_EXPORTS_SQL,
+    "load_lookup_exports": LOAD_LOOKUP_EXPORTS_SQL,
+    "clean_sheet_cells": CLEAN_SHEET_CELLS_SQL,
+    "trim_headers": TRIM_HEADERS_SQL,
+    "account_name_index": ACCOUNT_NAME_INDEX_SQL,
+    "contact_name_index": CONTACT_NAME_INDEX_SQL,
 }
