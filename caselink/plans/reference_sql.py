@@ -9,6 +9,7 @@ of ``caselink.functions.text`` define them.
 from __future__ import annotations
 
 from caselink.functions.text import LEGAL_FORMS, PY_WHITESPACE
+from caselink.sources.workbooks import ROLE_ALIASES
 
 _WS = "'" + PY_WHITESPACE.replace("'", "''") + "'"
 _LEGAL = ", ".join(f"'{t}'" for t in LEGAL_FORMS)
@@ -399,6 +400,28 @@ SELECT k AS person_key, list({{'Id': Id, 'AccountId': AccountId}} ORDER BY row_o
 FROM (SELECT Id, AccountId, row_ord, {_person('FullName')} AS k FROM contacts) WHERE k <> '' GROUP BY k
 """
 
+def _role_position(aliases: list[str]) -> str:
+    exact = [f"CASE WHEN coalesce(list_position(headers, '{a}'), 0) > 0 THEN list_position(headers, '{a}') END"
+             for a in aliases]
+    lowered = "list_reverse(list_transform(headers, lambda h: lower(h)))"
+    folded = [f"CASE WHEN coalesce(list_position({lowered}, '{a.lower()}'), 0) > 0 "
+              f"THEN len(headers) - list_position({lowered}, '{a.lower()}') + 1 END" for a in aliases]
+    return "coalesce(" + ", ".join(exact + folded) + ")"
+
+
+INGEST_CASE_WORKBOOKS_SQL = f"""
+WITH ch AS (SELECT path, arg_min(sheet, (CASE WHEN sheet = 'Full Acc and Contact' THEN 0 ELSE 1 END) * 1000000
+                                 + sheet_ord) AS sheet
+            FROM (SELECT DISTINCT path, sheet, sheet_ord FROM sheet_rows) GROUP BY path),
+h AS (SELECT r.path, r.sheet, any_value(r.cells) AS headers FROM sheet_rows r
+      JOIN ch ON ch.path = r.path AND ch.sheet = r.sheet WHERE r.row_ord = 0 GROUP BY r.path, r.sheet),
+d AS (SELECT r.path, r.row_ord, r.cells, h.headers FROM sheet_rows r
+      JOIN h ON h.path = r.path AND h.sheet = r.sheet WHERE r.row_ord >= 1)
+SELECT path, row_ord,
+       {", ".join(f"coalesce(cells[{_role_position(a)}], '') AS {role}" for role, a in ROLE_ALIASES.items())}
+FROM d
+"""
+
 REFERENCE_SQL = {
     "normalize_company_names": NORMALIZE_COMPANY_NAMES_SQL,
     "normalize_contact_names": NORMALIZE_CONTACT_NAMES_SQL,
@@ -440,4 +463,5 @@ REFERENCE_SQL = {
     "trim_headers": TRIM_HEADERS_SQL,
     "account_name_index": ACCOUNT_NAME_INDEX_SQL,
     "contact_name_index": CONTACT_NAME_INDEX_SQL,
+    "ingest_case_workbooks": INGEST_CASE_WORKBOOKS_SQL,
 }
