@@ -13,6 +13,7 @@ from caselink.plans import jobs
 
 T0 = dt.datetime(2025, 6, 1)
 
+# Companies, people and ids are made up for the test.
 ACCOUNTS = [("A1", "Acme Holdings", 0), ("A2", "Acme Holdings", 1), ("A3", "Zeta Analytics", 2),
             ("A4", "Blue River", 3)]
 CONTACTS = [("K1", "John Smith", "A2", 0), ("K2", "Mary Jones", "", 1), ("K3", "Smith, John", "A3", 2),

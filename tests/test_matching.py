@@ -22,6 +22,7 @@ from caselink.operators import fuzzy as Z
 from caselink.operators import matching as M
 from caselink.operators import semantic as V
 
+# Companies and case texts are made up for the test.
 ACCOUNTS = [
     ("A1", "Acme Holdings Inc", 0),
     ("A2", "ACME HOLDINGS", 1),          # namesake of A1, later
