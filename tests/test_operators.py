@@ -211,3 +211,20 @@ def test_dedupe_and_union(spark):
     b = spark.createDataFrame([("3", "y")], "Id string, Name string")
     u = P.union_exports({"a": a, "b": b}, ["Id", "Name", "E"])
     assert u.count() >= 3
+
+
+def test_batch_encoding_equals_direct_encoding(spark):
+    import numpy as np
+
+    from caselink.operators.embed import embed_column, hashed_ngram_encoder
+
+    texts = ["Acme billing question", "", None, "acme BILLING question", "Zeta onboarding " * 200]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").repartition(3)
+    got = {r.i: np.array(r.v) for r in embed_column(df, "t", "v", hashed_ngram_encoder).collect()}
+    direct = hashed_ngram_encoder()([t or "" for t in texts])
+    for i in range(len(texts)):
+        assert np.allclose(got[i], direct[i], atol=1e-6)
+    norms = [float(np.linalg.norm(got[i])) for i in range(len(texts))]
+    assert norms[1] == 0.0 and norms[2] == 0.0
+    assert all(abs(n - 1.0) < 1e-5 for k, n in enumerate(norms) if k not in (1, 2))
+    assert float(got[0] @ got[3]) > float(got[0] @ got[4])   # letter case is folded
