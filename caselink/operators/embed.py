@@ -27,7 +27,9 @@ def hashed_ngram_encoder(dim: int = 64, n: int = 3) -> Encoder:
     def encode(texts: list[str]) -> np.ndarray:
         out = np.zeros((len(texts), dim), dtype=np.float64)
         for i, t in enumerate(texts):
-            s = f"  {(t or '').lower()}  "
+            if not (t or "").strip():
+                continue  # no text: the all-zero vector, which scores 0 against everything
+            s = f"  {t.lower()}  "
             for j in range(len(s) - n + 1):
                 h = zlib.crc32(s[j:j + n].encode("utf-8"))
                 out[i, h % dim] += 1.0 if (h >> 16) & 1 else -1.0
