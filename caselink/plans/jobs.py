@@ -90,6 +90,20 @@ def resolve_hybrid(spark: SparkSession, tables_dir: str) -> DataFrame:
                             _t(spark, tables_dir, "contacts"), _t(spark, tables_dir, "text_vectors"))
 
 
+def link_method_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Case versions per linking method of the hybrid tiers, for accounts and contacts.
+
+    Shows how much each tier (stored, exact, partial token, mention, vector,
+    no match) resolves, so thresholds and tiers can be tuned on whole tables.
+    """
+    resolved = resolve_hybrid(spark, tables_dir)
+    stacked = resolved.select(F.explode(F.array(
+        F.struct(F.lit("account").alias("target"), F.col("account_method").alias("method")),
+        F.struct(F.lit("contact").alias("target"), F.col("contact_method").alias("method")),
+    )).alias("s")).select("s.target", "s.method")
+    return stacked.groupBy("target", "method").agg(F.count(F.lit(1)).alias("cases"))
+
+
 # -- name linking job --------------------------------------------------------
 
 def link_by_names(cases: DataFrame, accounts: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -45,3 +45,14 @@ def test_link_cases_by_names_goldens(spark):
         "C5": ("", "", "no_match", "no_match"),
         "C6": ("A4", "K4", "backfill", "fuzzy:93.33"),
     }
+
+
+def test_link_method_counts_cover_every_version(spark):
+    from .conftest import tables_dir
+
+    counts = jobs.link_method_counts(spark, tables_dir()).collect()
+    versions = spark.read.parquet(f"{tables_dir()}/cases.parquet").select("Id", "LastModifiedDate").distinct().count()
+    for target in ("account", "contact"):
+        assert sum(r.cases for r in counts if r.target == target) == versions
+    assert {r.method for r in counts} <= {"stored", "exact", "partial_token", "mention", "semantic", "no_match",
+                                           "contact->account"}
