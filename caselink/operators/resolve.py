@@ -25,13 +25,20 @@ KEY = ["Id", "LastModifiedDate"]
 
 
 def _tiered(pending: DataFrame, tiers, out: str) -> DataFrame:
-    """Run ``tiers`` in order; each is ``fn(remaining_versions) -> (Id, LMD, out, method)``."""
+    """Run ``tiers`` in order; each is ``fn(remaining_versions) -> (Id, LMD, out, method)``.
+
+    The pending versions and each tier's hits are written once; a tier's
+    input is the written pending table minus the written hits so far, so the
+    lineage of every tier stays two reads deep however many tiers run.
+    """
     found = []
-    remaining = materialize(pending, "tier-input")
+    pending = materialize(pending, "tier-input")
+    remaining = pending
     for n, tier in enumerate(tiers):
         hit = materialize(tier(remaining).where(F.col(out).isNotNull()).select(*KEY, out, "method"), f"tier-{n}")
         found.append(hit)
-        remaining = materialize(remaining.join(hit.select(*KEY), KEY, "left_anti"), f"tier-{n}-rest")
+        done = reduce(DataFrame.unionByName, [h.select(*KEY) for h in found])
+        remaining = pending.join(done, KEY, "left_anti")
     unresolved = remaining.select(*KEY, F.lit(None).cast("string").alias(out), F.lit("no_match").alias("method"))
     return reduce(DataFrame.unionByName, found + [unresolved])
 
