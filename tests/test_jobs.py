@@ -56,3 +56,17 @@ def test_link_method_counts_cover_every_version(spark):
         assert sum(r.cases for r in counts if r.target == target) == versions
     assert {r.method for r in counts} <= {"stored", "exact", "partial_token", "mention", "semantic", "no_match",
                                            "contact->account"}
+
+
+def test_free_text_job_keeps_stored_values(spark):
+    from .conftest import tables_dir
+
+    cases = spark.read.parquet(f"{tables_dir()}/cases.parquet")
+    source = {(r.Id, r.LastModifiedDate): r for r in cases.collect()}
+    out = jobs.link_cases_from_text(spark, tables_dir()).collect()
+    assert len(out) == len(source) == len({(r.Id, r.LastModifiedDate) for r in out})
+    for r in out:
+        s = source[(r.Id, r.LastModifiedDate)]
+        for col in ("AccountId", "ContactId", "Type"):
+            if (s[col] or "").strip():
+                assert r[col] == s[col]
