@@ -70,3 +70,19 @@ def test_free_text_job_keeps_stored_values(spark):
         for col in ("AccountId", "ContactId", "Type"):
             if (s[col] or "").strip():
                 assert r[col] == s[col]
+
+
+def test_enrichment_keeps_stored_ids_and_gates_labels_on_text(spark):
+    from .conftest import tables_dir
+
+    cases = spark.read.parquet(f"{tables_dir()}/cases.parquet")
+    source = {(r.Id, r.LastModifiedDate): r for r in cases.collect()}
+    out = jobs.enrich_cases_hybrid(spark, tables_dir()).collect()
+    assert len(out) == len({(r.Id, r.LastModifiedDate) for r in out}) == len(source)
+    for r in out:
+        s = source[(r.Id, r.LastModifiedDate)]
+        for col in ("AccountId", "ContactId"):
+            if (s[col] or "").strip():
+                assert r[col] == s[col]
+        if not any((s[c] or "").strip() for c in ("Email_Summary__c", "Subject", "Description")):
+            assert (r.Type, r.Sub_Type__c, r.Category__c) == (s.Type, s.Sub_Type__c, s.Category__c)
