@@ -12,10 +12,12 @@ from caselink.llm.mixing import damped_weights, mix_sources
 from caselink.llm.near_duplicates import near_duplicate_groups
 from caselink.llm.pieces import decode_pieces, encode_pieces, read_model
 from caselink.llm.secret_scan import BASE_RULES, find_secrets, spans_text
+from caselink.llm.token_store import read_token_shards, write_token_shards
 from caselink.llm.toxicity import learn_toxicity, toxicity_score
-from caselink.sources.tables import read_table
+from caselink.sources.tables import new_output_path, read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 
 
 def tokenizer_file(name: str) -> str:
@@ -49,6 +51,15 @@ def document_piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def stored_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every document's tokens to shard files and read their places and checksums back."""
+    with open(tokenizer_file(BYTE_TOKENIZER), encoding="utf-8") as file:
+        tokenizer = file.read()
+    path = new_output_path(spark, "token-shards")
+    write_token_shards(read_table(spark, tables_dir, "documents"), path, tokenizer, end_id=2)
+    return read_token_shards(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document in a mix where sources weigh as the square root of their size."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "source")

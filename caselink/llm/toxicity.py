@@ -86,15 +86,15 @@ class FactorizationMachine:
 
 def _telling_slots(rows: list[np.ndarray], labels: np.ndarray) -> np.ndarray:
     """Slots whose presence is tied to the label (likelihood ratio above ``EVIDENCE``)."""
-    slots, where = np.unique(np.concatenate(rows), return_inverse=True)
-    owner = np.repeat(labels, [len(r) for r in rows])
-    toxic = np.bincount(where, owner, len(slots))
-    clean = np.bincount(where, 1 - owner, len(slots))
-    total = {1: labels.sum(), 0: (1 - labels).sum()}
-    share = (toxic + clean) / len(labels)
+    seen = {side: np.zeros(SLOTS, np.int32) for side in (0, 1)}
+    for row, label in zip(rows, labels):
+        seen[int(label)][row] += 1  # a row holds each slot once
+    slots = np.flatnonzero(seen[0] + seen[1] > 1)
+    share = (seen[0][slots] + seen[1][slots]) / len(labels)
     ratio = np.zeros(len(slots))
-    for seen, of in ((toxic, total[1]), (clean, total[0])):
-        for count, expected in ((seen, of * share), (of - seen, of * (1 - share))):
+    for side in (0, 1):
+        of, held = int((labels == side).sum()), seen[side][slots]
+        for count, expected in ((held, of * share), (of - held, of * (1 - share))):
             ratio += 2 * count * np.log(np.maximum(count, 1e-12) / np.maximum(expected, 1e-12))
     return slots[ratio > EVIDENCE]
 
@@ -162,7 +162,8 @@ def learn_toxicity(
     taken = usable.where(F.pmod(F.xxhash64(id_column), F.lit(1_000_000)) < round(share * 1_000_000)).limit(max_rows)
     found = documents.select(id_column, text_column).join(F.broadcast(taken), id_column).limit(max_rows)
     table = found.select(_hashed_terms(F.col(text_column)).alias("terms"), "_label").toArrow()
-    return fit([np.asarray(t.values, np.int64) for t in table["terms"]], np.asarray(table["_label"], np.int64))
+    terms = [t.values.to_numpy() for t in table["terms"]]
+    return fit(terms, table["_label"].to_numpy())
 
 
 def toxicity_score(text: Column | str, model: FactorizationMachine) -> Column:
