@@ -8,8 +8,10 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caselink.llm.language import learn_languages, predict_language
 from caselink.llm.mixing import damped_weights, mix_sources
 from caselink.llm.near_duplicates import near_duplicate_groups
+from caselink.llm.neighbours import nearest_neighbours
 from caselink.llm.pieces import decode_pieces, encode_pieces, read_model
 from caselink.llm.secret_scan import BASE_RULES, find_secrets, spans_text
 from caselink.llm.token_store import read_token_shards, write_token_shards
@@ -51,6 +53,15 @@ def document_piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from four in five."""
+    documents = read_table(spark, tables_dir, "documents")
+    found = predict_language("text", learn_languages(documents.where(~held_out())))
+    return documents.select("doc_id", held_out().alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score")
+    )
+
+
 def stored_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write every document's tokens to shard files and read their places and checksums back."""
     with open(tokenizer_file(BYTE_TOKENIZER), encoding="utf-8") as file:
@@ -60,6 +71,12 @@ def stored_document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_token_shards(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten nearest embeddings of every hundredth one, by Euclidean distance."""
+    found = nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("id") % 100 == 0, neighbours=10)
+    return found.withColumnRenamed("id", "vec_id")
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Place of every document in a mix where sources weigh as the square root of their size."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "source")
