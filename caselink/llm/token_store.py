@@ -50,7 +50,7 @@ class SegmentEncoder:
         segments = [SEGMENT.findall(t) for t in texts]
         if len(self.memo) > MEMO_ENTRIES:
             self.memo = dict(list(self.memo.items())[: MEMO_ENTRIES // 2])
-        missing = list({s for row in segments for s in row if s not in self.memo})
+        missing = list(set().union(*segments) - self.memo.keys())
         for segment, encoded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
             self.memo[segment] = np.array(encoded.ids, "<u4").tobytes()
         return [b"".join(map(self.memo.__getitem__, row)) for row in segments]
@@ -72,7 +72,7 @@ class WaveletMatrix:
         codes = place[tokens]
         planes = []
         for digit in reversed(range(max(len(alphabet) - 1, 0).bit_length())):
-            bits = (codes >> digit & 1).astype(bool)
+            bits = (codes & codes.dtype.type(1 << digit)) != 0
             planes.append(np.packbits(bits, bitorder="little"))
             codes = np.concatenate([codes[~bits], codes[bits]])
         return cls(alphabet, planes, len(tokens))
@@ -137,9 +137,9 @@ class WaveletMatrix:
         for digit, level in enumerate(reversed(range(len(self.planes)))):
             bits = self._bits(level)
             zeros = self.size - int(np.count_nonzero(bits))
-            before = bits.astype(codes.dtype) << digit
-            before[~bits] |= codes[:zeros]
-            before[bits] |= codes[zeros:]
+            before = np.empty_like(codes)
+            before[~bits] = codes[:zeros]
+            before[bits] = codes[zeros:] | codes.dtype.type(1 << digit)
             codes = before
         return self.alphabet[codes] if self.size else np.zeros(0, "<u4")
 
@@ -239,7 +239,8 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # one small row per shard
     bases = stored.select("shard", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("base"))
     own = stored.mapInArrow(documents, "shard bigint, doc_id bigint, own_start bigint, n_tokens bigint, ids binary")
-    return own.join(bases, "shard").select("doc_id", (F.col("base") + F.col("own_start")).alias("start"), "n_tokens", "ids")
+    # 16 bytes for every few million tokens: small beside any shard, so the ids need no shuffle.
+    return own.join(F.broadcast(bases), "shard").select("doc_id", (F.col("base") + F.col("own_start")).alias("start"), "n_tokens", "ids")
 
 
 def find_token(spark: SparkSession, path: str, token: int) -> DataFrame:
