@@ -24,7 +24,12 @@ def keyed_accounts(accounts: DataFrame, key_fn=T.company_key) -> DataFrame:
 
 
 def keyed_contacts(contacts: DataFrame, key_fn=T.person_key) -> DataFrame:
-    """Contacts with a ``person_key`` from FullName; blank keys are dropped."""
+    """Contacts with a ``person_key`` from FullName; blank keys are dropped.
+
+    An export without a FullName column gets it from FirstName and LastName.
+    """
+    if "FullName" not in contacts.columns:
+        contacts = contacts.withColumn("FullName", F.trim(F.concat_ws(" ", "FirstName", "LastName")))
     return (
         contacts.select(
             "Id", "FullName", "AccountId", "row_ord", key_fn(F.col("FullName")).alias("person_key")

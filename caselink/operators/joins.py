@@ -95,24 +95,23 @@ def collect_bounded(df: DataFrame, limit: int, what: str) -> list[Row]:
 
 
 def global_rank(df: DataFrame, order_col: str, rank_col: str) -> DataFrame:
-    """Add ``rank_col`` = 1-based position of each row ordered by ``order_col``.
+    """Add ``rank_col`` = 1 + number of rows with a smaller ``order_col``; ties share it.
 
-    The rows are range-partitioned and sorted; each partition's offset comes
-    from a tiny per-partition count table, so no single task sees all rows.
-    ``order_col`` must be unique for the ranks to be reproducible.
+    The rows are range-partitioned and written once with their partition
+    number, since planning the partitioning again would draw other borders.
+    Each partition's offset then comes from a tiny table of partition sizes,
+    so no single task sees all rows.
     """
-    ordered = df.repartitionByRange(order_col).sortWithinPartitions(order_col)
-    ordered = ordered.withColumn("_pid", F.spark_partition_id())
-    within = Window.partitionBy("_pid").orderBy(order_col)
-    ordered = ordered.withColumn("_pos", F.row_number().over(within))
-    sizes = ordered.groupBy("_pid").agg(F.max("_pos").alias("_size"))
+    placed = df.repartitionByRange(order_col).withColumn("_pid", F.spark_partition_id())
+    ordered = materialize(placed, "ranges")
+    sizes = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     # One row per partition: the running total is over a handful of rows.
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"),
-    )
+    before = F.sum("_size").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = sizes.select("_pid", F.coalesce(before, F.lit(0)).alias("_off"))
+    within = F.rank().over(Window.partitionBy("_pid").orderBy(order_col))
     return (
-        ordered.join(F.broadcast(offsets), "_pid")
-        .withColumn(rank_col, (F.coalesce(F.col("_off"), F.lit(0)) + F.col("_pos")).cast("bigint"))
+        ordered.withColumn("_pos", within)
+        .join(F.broadcast(offsets), "_pid")
+        .withColumn(rank_col, (F.col("_off") + F.col("_pos")).cast("bigint"))
         .drop("_pid", "_pos", "_off")
     )

@@ -264,8 +264,11 @@ def refresh_cases_runbook(spark: SparkSession, tables_dir: str) -> DataFrame:
     payload = P.upsert_payload(enriched.drop("account_method", "contact_method"))
     payload.write.mode("errorifexists").parquet(f"{out}/payload")
     payload = spark.read.parquet(f"{out}/payload")
-    updates = payload.select("Id", *M.UPDATE_FIELDS, F.col("LastModifiedDate").alias("updated_at"))
-    merged, rejected = M.upsert_by_key(kept, updates)
+    latest = M.latest_versions(payload, ["Id", *M.UPDATE_FIELDS, "LastModifiedDate"])
+    updates = latest.withColumnRenamed("LastModifiedDate", "updated_at")
+    stored = tuple(c for c in CASE_COLUMNS if c not in ("Id", *M.UPDATE_FIELDS, "LastModifiedDate"))
+    merged, rejected = M.upsert_by_key(kept, updates, stored=stored)
+    merged = merged.select(CASE_COLUMNS)
     rejected.write.mode("errorifexists").parquet(f"{out}/rejected_updates")
     merged.write.mode("errorifexists").parquet(f"{out}/cases")
     return spark.read.parquet(f"{out}/cases")
