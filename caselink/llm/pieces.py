@@ -8,9 +8,9 @@ piece at each position (found by an Aho-Corasick automaton), checks it against
 the token before it, and backtracks when no piece fits, remembering failed
 positions in a bitfield.
 
-Merges never cross certain character borders, for instance from a letter to a
-space.  Texts are cut there and each distinct segment is encoded once per
-batch of work, which makes the cost follow the vocabulary of the texts.
+No merge joins two bytes that never stand side by side in a piece, for instance
+a letter and the space after it.  Texts are cut there and each distinct segment
+is encoded once, which makes the cost follow the vocabulary of the texts.
 
 Defined results: a null text counts as empty and gives no tokens.
 """
@@ -18,22 +18,20 @@ Defined results: a null text counts as empty and gives no tokens.
 from __future__ import annotations
 
 import codecs
-import re
 from functools import lru_cache
-from itertools import accumulate
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from caselink.llm.segments import SegmentEncoder, spread
+
 SPACE = "\u2581"
-LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-SEGMENT = re.compile(f"{SPACE}*[{LETTERS}]+|{SPACE}*[^{LETTERS}{SPACE}]+|{SPACE}+")
-SPACED_SEGMENT = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-MEMO_ENTRIES = 400_000
+KNOWN_PAIRS = 1_600_000
 
 
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -53,31 +51,46 @@ class PieceCodec:
         self.ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
         self.byte_ids: dict[int, int] = {}
-        self.output: list[bytes] = []
+        output: list[bytes] = []
         for i in range(count):
             piece = source.id_to_piece(i)
             if source.is_byte(i):
                 self.byte_ids[int(piece[1:-1], 16)] = i
-                self.output.append(bytes([int(piece[1:-1], 16)]))
+                output.append(bytes([int(piece[1:-1], 16)]))
             elif special[i]:
-                self.output.append(b" \xe2\x81\x87 " if source.is_unknown(i) else b"")
+                output.append(b" \xe2\x81\x87 " if source.is_unknown(i) else b"")
             else:
                 self.ids[piece] = i
                 self.scores[piece] = source.get_score(i)
-                self.output.append(piece.replace(SPACE, " ").encode())
+                output.append(piece.replace(SPACE, " ").encode())
         if len(self.byte_ids) != 256:
             raise ValueError("the model needs a piece for every byte")
-        self.spaced = {i for piece, i in self.ids.items() if piece.startswith(SPACE)}
-        # A border is safe only if no piece of the vocabulary spans it.
-        whole = all(len(SEGMENT.findall(piece)) == 1 for piece in self.ids)
-        self.segments = SEGMENT if whole else SPACED_SEGMENT
+        spaced = {i for piece, i in self.ids.items() if piece.startswith(SPACE)}
+        self.is_spaced = np.array([i in spaced for i in range(count)])
+        self.output = np.frombuffer(b"".join(output), np.uint8)
+        self.output_sizes = np.array([len(o) for o in output])
+        self.border_pairs = self._border_pairs()
+        self.segments = SegmentEncoder(self._borders, lambda segments: [self._segment_ids(s.replace(" ", SPACE)) for s in segments])
         self.pieces_backwards = ahocorasick.Automaton()
         for piece in self.ids:
             self.pieces_backwards.add_word(piece[::-1], piece)
         self.pieces_backwards.make_automaton()
         self.packed = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.apart: dict[tuple[str, str], bool] = {}
-        self.memo: dict[str, bytes] = {}
+
+    def _border_pairs(self) -> np.ndarray:
+        """Pairs of bytes that no piece holds side by side, so that no merge joins them."""
+        pairs = np.ones((256, 256), bool)
+        pairs[:, 0x80:0xC0] = False  # inside a character
+        for piece in self.ids:
+            data = np.frombuffer(piece.replace(SPACE, " ").encode(), np.uint8)
+            pairs[data[:-1], data[1:]] = False
+        return pairs.ravel()
+
+    def _borders(self, data: np.ndarray) -> np.ndarray:
+        cut = np.zeros(len(data), bool)
+        cut[1:] = self.border_pairs[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        return cut
 
     def merge(self, text: str) -> list[str]:
         """Byte-pair merging by definition: join the best-scored neighbours, leftmost first."""
@@ -93,7 +106,7 @@ class PieceCodec:
 
     def _stay_apart(self, left: str, right: str) -> bool:
         """Whether two tokens stay as they are when their characters are merged again."""
-        if len(self.apart) >= 4 * MEMO_ENTRIES:
+        if len(self.apart) >= KNOWN_PAIRS:
             self.apart.clear()
         known = self.apart[left, right] = self.merge(left + right) == ([left, right] if left else [right])
         return known
@@ -135,25 +148,35 @@ class PieceCodec:
         return b"".join(self.byte_ids[b].to_bytes(4, "little") for b in character.encode())
 
     def _segment_ids(self, segment: str) -> bytes:
-        packed = b"".join([self.packed.get(token) or self._packed_bytes(token) for token in self.tokenize(segment)])
-        if len(self.memo) >= MEMO_ENTRIES:
-            for old in [k for k, _ in zip(self.memo, range(MEMO_ENTRIES // 4))]:
-                del self.memo[old]
-        self.memo[segment] = packed
-        return packed
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of a text, packed as little-endian 32-bit integers."""
-        if not text:
-            return b""
-        get, encode = self.memo.get, self._segment_ids
-        return b"".join([get(s) or encode(s) for s in self.segments.findall(SPACE + text.replace(" ", SPACE))])
-
-    def decode(self, ids: list[int]) -> str:
-        """Text of a token sequence; bytes that form no character become U+FFFD."""
-        text = b"".join(map(self.output.__getitem__, ids)).decode("utf-8", "replace-each-byte")
-        first = next((i for i in ids if self.output[i]), None)  # the encoder put a space before the text
-        return text[1:] if first in self.spaced else text
+        return b"".join([self.packed.get(token) or self._packed_bytes(token) for token in self.tokenize(segment)])
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """Token ids of each text; a null text has none."""
+        texts = pc.fill_null(texts, "")
+        spaced = pc.binary_join_element_wise("", pc.replace_substring(texts, SPACE, " "), " ")
+        tokens, places = self.segments.tokens(pc.if_else(pc.equal(texts, ""), "", spaced))
+        return pa.ListArray.from_arrays(pa.array(places, pa.int32()), pa.array(tokens.view("<i4")))
+
+    def decode(self, tokens: pa.ListArray) -> pa.Array:
+        """Text of each token sequence; bytes that form no character become U+FFFD."""
+        ids = tokens.flatten().to_numpy()
+        lengths = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy()
+        rows = np.concatenate([[0], np.cumsum(lengths)])
+        data, sizes = spread(self.output, self.output_sizes, ids)
+        places = np.concatenate([[0], np.cumsum(sizes)])[rows]
+        # The encoder put a space before each text.
+        shown = np.append(np.flatnonzero(sizes), len(ids))
+        first = shown[np.searchsorted(shown, rows[:-1])]
+        dropped = np.append(self.is_spaced[ids], False)[first] & (first < rows[1:])
+        kept = np.ones(len(data), bool)
+        kept[places[:-1][dropped]] = False
+        places = places - np.concatenate([[0], np.cumsum(dropped)])
+        buffers = [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(data[kept])]
+        found = pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+        try:
+            return found.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([row.decode("utf-8", "replace-each-byte") for row in found.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -172,10 +195,7 @@ def encode_pieces(text: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        packed = [codec.encode(t or "") for t in texts.to_pylist()]
-        offsets = pa.array([0, *accumulate(len(p) // 4 for p in packed)], pa.int32())
-        return pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(packed), "<i4")))
+        return _codec(model).encode(texts)
 
     return encode(text)
 
@@ -185,7 +205,6 @@ def decode_pieces(ids: Column | str, model: bytes) -> Column:
 
     @F.arrow_udf("string")
     def decode(tokens: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        return pa.array([codec.decode(row.values.to_numpy(zero_copy_only=False).tolist() if row.is_valid else []) for row in tokens], pa.string())
+        return _codec(model).decode(tokens)
 
     return decode(ids)

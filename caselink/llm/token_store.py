@@ -13,7 +13,8 @@ keep their tokens; rows without an id come first.
 from __future__ import annotations
 
 import os
-import re
+import string
+from array import array
 from collections.abc import Iterator
 from functools import cached_property, lru_cache
 
@@ -24,11 +25,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-LETTERS = "A-Za-zÀ-ÖØ-öø-ɏ"
-# Borders that byte-level pre-tokenization always keeps: after a letter run, and
-# before a single space between punctuation and a letter.
-SEGMENT = re.compile(f" ?[{LETTERS}]+|[.,;:!?]+(?= [{LETTERS}])|[^{LETTERS}]+[{LETTERS}]*")
-MEMO_ENTRIES = 400_000
+from caselink.llm.segments import SegmentEncoder
+
 SHARD_TOKENS = 1 << 22
 BLOCK_BITS = 512
 SHARD_SCHEMA = (
@@ -36,24 +34,30 @@ SHARD_SCHEMA = (
 )
 
 
-class SegmentEncoder:
-    """Encode texts by their distinct segments, each passed to the tokenizer once."""
+def _border_pairs() -> np.ndarray:
+    """Pairs of neighbouring bytes between which byte-level pre-tokenization always cuts.
+
+    A run of letters ends at any other ASCII character, and every run ends at a
+    white space.  White space looks ahead and an apostrophe may start a
+    contraction, so neither is cut from what follows.
+    """
+    codes = np.arange(256)
+    letter = np.isin(codes, np.frombuffer(string.ascii_letters.encode(), np.uint8))
+    space = codes <= 32
+    mark = (codes > 32) & (codes < 127) & ~letter
+    pairs = np.outer(letter | mark, space) | np.outer(letter, mark) | np.outer(mark & (codes != ord("'")), letter)
+    return pairs.ravel()
+
 
-    def __init__(self, tokenizer_json: str) -> None:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.encode_special_tokens = True
-        self.memo: dict[str, bytes] = {}
+BORDER_PAIRS = _border_pairs()
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text, packed as little-endian 32-bit integers."""
-        segments = [SEGMENT.findall(t) for t in texts]
-        if len(self.memo) > MEMO_ENTRIES:
-            self.memo = dict(list(self.memo.items())[: MEMO_ENTRIES // 2])
-        missing = list(set().union(*segments) - self.memo.keys())
-        for segment, encoded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.memo[segment] = np.array(encoded.ids, "<u4").tobytes()
-        return [b"".join(map(self.memo.__getitem__, row)) for row in segments]
+
+def word_borders(data: np.ndarray) -> np.ndarray:
+    """Bytes of UTF-8 text before which a byte-level tokenizer may be started anew."""
+    cut = np.zeros(len(data), bool)
+    cut[1:] = BORDER_PAIRS[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    cut[2:] |= (data[:-2] == 0xC3) & (data[2:] == 32)  # accented Latin letter, space
+    return cut
 
 
 class WaveletMatrix:
@@ -145,8 +149,16 @@ class WaveletMatrix:
 
 
 @lru_cache(maxsize=2)
-def _encoder(tokenizer_json: str) -> SegmentEncoder:
-    return SegmentEncoder(tokenizer_json)
+def byte_level_encoder(tokenizer_json: str) -> SegmentEncoder:
+    """Encoder for a byte-level tokenizer; special tokens in a text are ordinary text."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.encode_special_tokens = True
+
+    def encode(segments: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
+
+    return SegmentEncoder(word_borders, encode)
 
 
 def _shard_row(shard: int, ids: list[int | None], packed: list[bytes]) -> pa.RecordBatch:
@@ -180,7 +192,7 @@ def write_token_shards(
     end = np.array([end_id], "<u4").tobytes()
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json)
+        encoder = byte_level_encoder(tokenizer_json)
         shard = TaskContext.get().partitionId() << 32
         ids: list[int | None] = []
         packed: list[bytes] = []
@@ -188,11 +200,11 @@ def write_token_shards(
         for batch in batches:
             for start in range(0, len(batch), 1000):
                 part = batch.slice(start, 1000)
-                texts = [t or "" for t in part.column(1).to_pylist()]
-                for doc_id, tokens in zip(part.column(0).to_pylist(), encoder.encode(texts)):
+                tokens, places = encoder.tokens(part.column(1))
+                for doc_id, first, last in zip(part.column(0).to_pylist(), places[:-1], places[1:]):
                     ids.append(doc_id)
-                    packed.append(tokens + end)
-                    size += len(tokens) // 4 + 1
+                    packed.append(tokens[first:last].tobytes() + end)
+                    size += int(last - first) + 1
                     if size >= shard_tokens:
                         yield _shard_row(shard, ids, packed)
                         shard, ids, packed, size = shard + 1, [], [], 0

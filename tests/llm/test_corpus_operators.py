@@ -10,6 +10,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -115,13 +116,26 @@ def test_pieces_equal_the_library():
     codec, library = pieces.PieceCodec(pieces.read_model(path)), sentencepiece.SentencePieceProcessor(model_file=path)
     rng = random.Random(2)
     parts = [*"abeth =_{}*/\n\t01.'", "é", "中", "👍", "\u2581", "²", "the", "ing", "  "]
-    for _ in range(3000):
-        text = "".join(rng.choices(parts, k=rng.randint(0, 25)))
-        ids = np.frombuffer(codec.encode(text), "<i4").tolist()
-        assert ids == library.encode(text)
-        assert codec.decode(ids) == library.decode(ids)
-        noise = [rng.randrange(3, 32000 if rng.random() < 0.5 else 259) for _ in range(5)]
-        assert codec.decode(noise) == library.decode(noise)
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(3000)]
+    encoded = codec.encode(pa.array([*texts, None]))
+    assert encoded.to_pylist() == [*map(library.encode, texts), []]
+    assert codec.decode(encoded).to_pylist() == [*map(library.decode, encoded.to_pylist()[:-1]), ""]
+    noise = [[rng.randrange(3, 32000 if rng.random() < 0.5 else 259) for _ in range(5)] for _ in range(3000)]
+    assert codec.decode(pa.array(noise, pa.list_(pa.int32()))).to_pylist() == [library.decode(n) for n in noise]
+    assert len(codec.encode(pa.array([], pa.string()))) == len(codec.decode(pa.array([], pa.list_(pa.int32())))) == 0
+
+
+def test_byte_level_ids_equal_the_library():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    library = Tokenizer.from_str(tokenizer)
+    library.encode_special_tokens = True
+    rng = random.Random(3)
+    parts = [*"abts'. \n\t1-(éàß", "re", "ll", "  ", "\u00a0", "\u2009", "\u3000", "\x85", "\x1c", "β", "中", "\u0301", "<|endoftext|>"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(5000)]
+    tokens, places = token_store.byte_level_encoder(tokenizer).tokens(pa.array([None, *texts]))
+    wanted = [[], *(e.ids for e in library.encode_batch(texts, add_special_tokens=False))]
+    assert [tokens[a:b].tolist() for a, b in zip(places, places[1:])] == wanted
 
 
 def test_token_shards_round_trip(spark, scratch_dir):
