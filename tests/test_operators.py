@@ -158,6 +158,17 @@ def test_keyword_label_ties_go_to_earlier_rule(spark):
     assert [(r.dimension, r.label, r.score) for r in got] == [("type", "Earlier", 3)]
 
 
+def test_any_number_of_keyword_rules(spark):
+    rules = spark.range(25_000).select(
+        F.lit("type").alias("dimension"), F.concat(F.lit("label "), F.col("id")).alias("label"),
+        F.col("id").cast("int").alias("rule_ord"), F.format_string("word%05d", "id").alias("keyword"))
+    row = "Id string, LastModifiedDate timestamp, Email_Summary__c string, Subject string, Description string"
+    cases = spark.createDataFrame(
+        [("a", None, "", "see word24999", "word00007"), ("b", None, "word12345", None, ""), ("c", None, None, None, None)], row)
+    found = {r.Id: (r.label, r.score) for r in C.keyword_label_rows(cases, rules).collect()}
+    assert found == {"a": ("label 24999", 4), "b": ("label 12345", 6), "c": (None, 0)}
+
+
 def test_first_match_rules(spark):
     df = spark.createDataFrame([
         ("CPQ bug in Salesforce", None), ("", "SSO login"), (None, None), ("email template for API", "data")],
