@@ -50,7 +50,7 @@ def lookup_join(
 
     ``salt_source`` is a deterministic per-row value (for instance a hash of
     the row's id) so a re-run task after an executor loss assigns the same
-    salt.  Null keys never match and keep salt 0.
+    salt.  Null keys never match; the salt alone spreads them over all tasks.
     """
     hot_rows = hot_rows or hot_rows_setting(probe)
     counted = (
@@ -61,8 +61,12 @@ def lookup_join(
         .select(key, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_salts"))
     )
     found = counted.limit(MAX_HOT_KEYS + 1).collect()
+    no_key = F.col(key).isNull()
     if not found:
-        return probe.join(lookup, key, "left")
+        # An expression, not a constant, which Catalyst would fold out of the join keys.
+        home = F.when(no_key, F.lit(1)).otherwise(F.lit(0)).cast("bigint")
+        spread = probe.withColumn("_salt", F.when(no_key, salt_source).otherwise(home))
+        return spread.join(lookup.withColumn("_salt", home), [key, "_salt"], "left").drop("_salt")
     spark = probe.sparkSession
     if len(found) <= MAX_HOT_KEYS:
         hot = F.broadcast(spark.createDataFrame(found, counted.schema))
@@ -72,7 +76,7 @@ def lookup_join(
         probe.join(hot, key, "left")
         .withColumn(
             "_salt",
-            F.when(F.col("_salts").isNull(), F.lit(0)).otherwise(
+            F.when(no_key, salt_source).when(F.col("_salts").isNull(), F.lit(0)).otherwise(
                 F.pmod(salt_source, F.col("_salts"))
             ),
         )

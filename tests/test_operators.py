@@ -204,6 +204,25 @@ def test_lookup_join_splits_hot_keys_without_changing_rows(spark):
     assert {(r.Id, r.v) for r in salted} == plain
 
 
+def test_lookup_join_spreads_null_keys(spark):
+    probe = spark.range(1000).select("id", F.when(F.col("id") < 100, F.lit("k")).alias("key"))
+    lookup = spark.createDataFrame([("k", "V"), (None, "never")], "key string, v string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        for hot_rows in (10, 1000):
+            joined = lookup_join(probe, lookup, "key", F.xxhash64("id"), hot_rows=hot_rows)
+            found = joined.select("v", "key", F.spark_partition_id().alias("task")).collect()
+            assert len(found) == 1000 and sum(r.v == "V" for r in found) == 100
+            assert all(r.v is None for r in found if r.key is None)
+            assert len({r.task for r in found if r.key is None}) > 1
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_collect_bounded_refuses_large_tables(spark):
     with pytest.raises(ValueError):
         collect_bounded(spark.range(11), 10, "rules")

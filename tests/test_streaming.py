@@ -8,6 +8,7 @@ import os
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from caselink.operators import linking as L
@@ -56,14 +57,21 @@ def test_exact_account_stream_equals_batch(spark, scratch_dir):
     assert rows(streamed) == rows(batch.select(*streamed.columns))
 
 
-def test_linking_stream_replaces_a_replayed_batch(spark, scratch_dir):
+def test_linking_stream_keeps_every_row_however_files_arrive(spark, scratch_dir):
     cases = spark.read.parquet(os.path.join(tables_dir(), "cases.parquet"))
     accounts = spark.read.parquet(os.path.join(tables_dir(), "accounts.parquet"))
     contacts = spark.read.parquet(os.path.join(tables_dir(), "contacts.parquet"))
-    cases.write.parquet(os.path.join(scratch_dir, "cases.parquet"))
-    sink, ckpt = os.path.join(scratch_dir, "sink"), os.path.join(scratch_dir, "ckpt")
-    S.run_linking(S.case_stream(spark, scratch_dir), accounts, contacts, sink, ckpt)
-    S.run_linking(S.case_stream(spark, scratch_dir), accounts, contacts, sink, ckpt)   # nothing new
-    streamed = spark.read.parquet(sink).drop("batch")
+    cases.repartition(3).write.parquet(os.path.join(scratch_dir, "cases.parquet"))
     batch = L.fill_blank_ids(cases, accounts, contacts)
-    assert rows(streamed) == rows(batch.select(*streamed.columns))
+    want = rows(cases.select("Id", "LastModifiedDate").join(batch, ["Id", "LastModifiedDate"]))
+    for files_per_batch in (None, 1):
+        sink, ckpt = (os.path.join(scratch_dir, f"{name}-{files_per_batch}") for name in ("sink", "ckpt"))
+        for _ in range(2):  # the second run finds nothing new
+            S.run_to_files(S.linked_stream(S.case_stream(spark, scratch_dir, files_per_batch), accounts, contacts), sink, ckpt)
+        assert rows(spark.read.parquet(sink).select(*batch.columns)) == want
+
+
+def test_only_a_missing_sink_reads_as_empty(spark, scratch_dir):
+    assert S.read_sink(spark, os.path.join(scratch_dir, "none"), spark.range(0).schema).count() == 0
+    with pytest.raises(Exception):
+        S.read_sink(spark, "nostore://host/sink", spark.range(0).schema)
