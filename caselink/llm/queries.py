@@ -14,6 +14,7 @@ from caselink.llm.near_duplicates import near_duplicate_groups
 from caselink.llm.neighbours import nearest_neighbours
 from caselink.llm.pieces import decode_pieces, encode_pieces, read_model
 from caselink.llm.secret_scan import BASE_RULES, find_secrets, spans_text
+from caselink.llm.signature_join import similar_document_groups
 from caselink.llm.token_store import read_token_shards, write_token_shards
 from caselink.llm.toxicity import learn_toxicity, toxicity_score
 from caselink.sources.tables import new_output_path, read_table
@@ -104,3 +105,9 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"].isin(kinds))
     counts = [F.size(F.filter("secrets", _is_kind(k))).cast("bigint").alias(f"n_{k}") for k in kinds]
     return found.select("doc_id", *counts, F.sha2(spans_text(base), 256).alias("base_sha256"), spans_text(F.col("secrets")).alias("spans"))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of every document by similarity of its three-word shingles, and whether it is the one to keep."""
+    groups = similar_document_groups(read_table(spark, tables_dir, "documents"), shingle_words=3, percent=85)
+    return groups.select("*", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
