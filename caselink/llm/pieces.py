@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from caselink.llm.segments import SegmentEncoder, spread
 
 SPACE = "\u2581"
-KNOWN_PAIRS = 1_600_000
+KNOWN_PAIRS = 400_000
 
 
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -75,6 +75,10 @@ class PieceCodec:
         for piece in self.ids:
             self.pieces_backwards.add_word(piece[::-1], piece)
         self.pieces_backwards.make_automaton()
+        # For each piece the next shorter one it starts with; every piece ends at its bare character.
+        self.shorter = {
+            piece: next(piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.ids) for piece in self.ids if len(piece) > 1
+        }
         self.packed = {piece: i.to_bytes(4, "little") for piece, i in self.ids.items()}
         self.apart: dict[tuple[str, str], bool] = {}
 
@@ -113,34 +117,35 @@ class PieceCodec:
 
     def tokenize(self, text: str) -> list[str]:
         """Split ``text`` into pieces (or single characters outside the vocabulary)."""
-        size, apart = len(text), self.apart
-        # Every piece that starts at a position, longest first; at least the bare character.
-        starting: list[list[str]] = [[] for _ in text]
+        size, apart, shorter = len(text), self.apart, self.shorter
+        # The longest piece that starts at each position, or the bare character.
+        longest, seen = list(text), -1
         for end, piece in self.pieces_backwards.iter(text[::-1]):
-            starting[size - 1 - end].append(piece)
-        for character, options in zip(text, starting):
-            if not options or len(options[-1]) > 1:
-                options.append(character)
+            if end != seen:  # the longest match comes first
+                longest[size - 1 - end] = piece
+                seen = end
         failed = bytearray(size // 8 + 1)
         tokens: list[str] = []
-        last, at, below = "", 0, size + 1
+        last, at, piece = "", 0, longest[0] if text else ""
         while at < size:
-            for piece in starting[at]:
-                length = len(piece)
-                end = at + length
-                if length >= below or failed[end >> 3] >> (end & 7) & 1:
-                    continue
-                fits = apart.get((last, piece))
-                if fits is None:
-                    fits = self._stay_apart(last, piece)
-                if fits:
-                    tokens.append(piece)
-                    last, at, below = piece, end, size + 1
-                    break
+            while piece:
+                end = at + len(piece)
+                if not failed[end >> 3] >> (end & 7) & 1:
+                    fits = apart.get((last, piece))
+                    if fits is None:
+                        fits = self._stay_apart(last, piece)
+                    if fits:
+                        break
+                piece = shorter.get(piece)
+            if piece:
+                tokens.append(piece)
+                last, at = piece, end
+                piece = longest[at] if at < size else ""
             else:
                 failed[at >> 3] |= 1 << (at & 7)
-                below = len(tokens.pop())
-                at -= below
+                tokens.pop()
+                at -= len(last)
+                piece = shorter.get(last)
                 last = tokens[-1] if tokens else ""
         return tokens
 

@@ -10,13 +10,16 @@ columns.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MEMO_ENTRIES = 600_000
-SEGMENTS_AT_ONCE = 1 << 20
+MEMO_BYTES = 80 << 20
+ENTRY_BYTES = 200
+TEXTS_AT_ONCE = 3_000
+SEGMENTS_AT_ONCE = 1 << 18
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -44,22 +47,38 @@ def spread(values: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> tuple[np.
 class SegmentEncoder:
     """Encode string columns with ``encode``, which turns segments into packed 32-bit ids.
 
-    ``borders`` marks the bytes before which a text may be cut.
+    ``borders`` marks the bytes before which a text may be cut.  Known segments
+    take up to about ``memo_bytes`` of memory in each Python worker.
     """
 
-    def __init__(self, borders: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], list[bytes]]) -> None:
-        self.borders, self.encode = borders, encode
+    def __init__(
+        self, borders: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], list[bytes]], memo_bytes: int = MEMO_BYTES
+    ) -> None:
+        self.borders, self.encode, self.most_bytes = borders, encode, memo_bytes
         self.memo: dict[str, bytes] = {}
+        self.memo_bytes = 0
 
     def _packed(self, segments: list[str]) -> list[bytes]:
-        if len(self.memo) > MEMO_ENTRIES:
-            self.memo = dict(list(self.memo.items())[: MEMO_ENTRIES // 2])
+        if self.memo_bytes > self.most_bytes:
+            # The older half stays: frequent segments come early.
+            self.memo = dict(islice(self.memo.items(), len(self.memo) // 2))
+            self.memo_bytes //= 2
         missing = [s for s in segments if s not in self.memo]
-        self.memo.update(zip(missing, self.encode(missing)))
+        packed = self.encode(missing)
+        self.memo.update(zip(missing, packed))
+        self.memo_bytes += sum(map(len, missing)) + sum(map(len, packed)) + ENTRY_BYTES * len(missing)
         return [self.memo[s] for s in segments]
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offsets of each text's ids."""
+        if len(texts) <= TEXTS_AT_ONCE:
+            return self._some_tokens(texts)
+        parts = [self._some_tokens(texts.slice(i, TEXTS_AT_ONCE)) for i in range(0, len(texts), TEXTS_AT_ONCE)]
+        starts = np.cumsum([0, *(len(ids) for ids, _ in parts)])
+        offsets = [places[:-1] + start for (_, places), start in zip(parts, starts)]
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([*offsets, starts[-1:]])
+
+    def _some_tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, places = text_bytes(texts)
         if not len(data):
             return np.zeros(0, "<u4"), np.zeros(len(places), np.int64)

@@ -29,6 +29,7 @@ from caselink.llm.segments import SegmentEncoder
 
 SHARD_TOKENS = 1 << 22
 BLOCK_BITS = 512
+MEMO_BYTES = 160 << 20
 SHARD_SCHEMA = (
     "shard bigint, n_tokens bigint, doc_ids array<bigint>, lengths array<int>, alphabet binary, planes array<binary>"
 )
@@ -150,15 +151,28 @@ class WaveletMatrix:
 
 @lru_cache(maxsize=2)
 def byte_level_encoder(tokenizer_json: str) -> SegmentEncoder:
-    """Encoder for a byte-level tokenizer; special tokens in a text are ordinary text."""
+    """Encoder for a byte-level tokenizer; special tokens in a text keep their own ids, as in the library."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
+    added = tokenizer.get_added_tokens_decoder().values()
+    special = [token.content.encode() for token in added]
+    # A token that takes in the white space around it, or looks at it, forbids cuts anywhere.
+    cuts_allowed = not any(token.lstrip or token.rstrip or token.single_word for token in added)
+
+    def borders(data: np.ndarray) -> np.ndarray:
+        cut = word_borders(data) if cuts_allowed else np.zeros(len(data), bool)
+        text = data.tobytes()
+        for token in special:
+            at = text.find(token)
+            while at >= 0:
+                cut[at + 1 : at + len(token)] = False
+                at = text.find(token, at + 1)
+        return cut
 
     def encode(segments: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False)]
 
-    return SegmentEncoder(word_borders, encode)
+    return SegmentEncoder(borders, encode, MEMO_BYTES)
 
 
 def _shard_row(shard: int, ids: list[int | None], packed: list[bytes]) -> pa.RecordBatch:
@@ -198,8 +212,8 @@ def write_token_shards(
         packed: list[bytes] = []
         size = 0
         for batch in batches:
-            for start in range(0, len(batch), 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, len(batch), 3000):
+                part = batch.slice(start, 3000)
                 tokens, places = encoder.tokens(part.column(1))
                 for doc_id, first, last in zip(part.column(0).to_pylist(), places[:-1], places[1:]):
                     ids.append(doc_id)

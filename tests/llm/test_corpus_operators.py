@@ -129,7 +129,6 @@ def test_byte_level_ids_equal_the_library():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         tokenizer = file.read()
     library = Tokenizer.from_str(tokenizer)
-    library.encode_special_tokens = True
     rng = random.Random(3)
     parts = [*"abts'. \n\t1-(éàß", "re", "ll", "  ", "\u00a0", "\u2009", "\u3000", "\x85", "\x1c", "β", "中", "\u0301", "<|endoftext|>"]
     texts = ["".join(rng.choices(parts, k=rng.randint(0, 25))) for _ in range(5000)]
