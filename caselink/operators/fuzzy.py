@@ -19,6 +19,7 @@ from caselink.operators.index import keyed_accounts, keyed_contacts
 from caselink.operators.joins import lookup_join
 from caselink.operators.matching import tiled_best
 from caselink.operators.prep import case_versions
+from caselink.operators.similar_names import LEAST_THRESHOLD, most_similar_names
 from caselink.sources.tables import materialize
 
 
@@ -26,6 +27,9 @@ def _ordered(c: pd.DataFrame) -> pd.DataFrame:
     return c.sort_values(["ord", "ckey"], kind="stable").reset_index(drop=True)
 
 
+#: Names at least this similar are found by shared segments.
+SEGMENT_THRESHOLD = 85
+
 # -- token sort --------------------------------------------------------------
 
 def _length_blocks(sorted_keys: list[str]):
@@ -76,12 +80,21 @@ def token_sort_scorer(p: pd.DataFrame, c: pd.DataFrame, threshold: float | None
 
 
 def token_sort_best(probes: DataFrame, cands: DataFrame) -> DataFrame:
-    """``probes(pkey)`` against ``cands(ckey, ord)``: best_key, best_ord, score."""
-    return tiled_best(probes, cands, "pkey", "ckey", token_sort_scorer)
+    """``probes(pkey)`` against ``cands(ckey, ord)``: best_key, best_ord, score.
+
+    Probes like some candidate find it by shared segments.  Only those that
+    resemble none are compared with all candidates, for the review of their
+    best guess.
+    """
+    hits = materialize(most_similar_names(probes, cands, SEGMENT_THRESHOLD), "similar-names")
+    rest = probes.join(hits.select("pkey"), "pkey", "left_anti")
+    return hits.unionByName(tiled_best(rest, cands, "pkey", "ckey", token_sort_scorer).select(hits.columns))
 
 
 def threshold_token_sort_best(probes: DataFrame, cands: DataFrame, threshold: float) -> DataFrame:
     """Best candidate per probe, only for probes that reach ``threshold``."""
+    if threshold >= LEAST_THRESHOLD + 1:
+        return most_similar_names(probes, cands, int(threshold)).where(F.col("score") >= threshold)
     return tiled_best(probes, cands, "pkey", "ckey", lambda p, c: token_sort_scorer(p, c, threshold))
 
 
