@@ -4,87 +4,88 @@ Every source is cut into blocks of equal size, and blocks take turns in
 numbered slots.  The n-th block of a source with share w may run from slot
 floor((n - 1) / w) on and must run before slot ceil(n / w); among the blocks
 that may run, the one with the earliest deadline goes first.  At every slot
-each source is then less than one block away from its exact share.
+each source is then less than one block away from its exact share, however long
+the mix is: the schedule covers the whole input, in exact fractions, and does not
+repeat.
 
-The schedule repeats after a fixed number of slots, so only one cycle is
-computed and every block finds its slot by a small lookup.  No row is dropped
-or repeated: when a source runs out its slots stay empty, and the others keep
-their proportions to each other.
+A schedule holds at most about ``MOST_BLOCKS`` blocks, so blocks grow with very
+large inputs.  No row is dropped or repeated: when a source runs out its slots
+stay empty, and the others keep their proportions to each other.
 
-Defined results: null sources form one source of their own; sources without a
-weight share the stream and weight named None; repeated rows each keep a place.
+Defined results: null sources and sources without a weight share the stream and
+weight named None; repeated rows each keep a place; extra columns of any name are
+kept, but ``mix_slot`` and ``mix_place`` are replaced.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
-from heapq import heappop, heappush
+from heapq import heapify, heappop, heappush
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-CYCLE_SLOTS = 10_000
+MOST_BLOCKS = 1_000_000
 NAMED_SOURCES = 1_000
 SHARD_ROWS = 100_000
 
 
-def slots_per_cycle(weights: list[float], cycle: int) -> list[int]:
-    """Whole numbers of slots, at least one each, that sum to ``cycle``."""
-    total = sum(map(Fraction, weights))
-    if total <= 0 or min(weights) < 0:
+def pfair_schedule(weights: list[float], blocks: list[int]) -> list[tuple[int, int, int]]:
+    """Slot, source and number (from 0) of every block, in the order they run."""
+    exact = [Fraction(w) for w in weights]
+    total = sum(exact)
+    if total <= 0 or min(exact) < 0:
         raise ValueError("weights must not be negative, and one at least must be positive")
-    spare = cycle - len(weights)
-    exact = [Fraction(w) * spare / total for w in weights]
-    whole = [int(e) for e in exact]
-    by_remainder = sorted(range(len(weights)), key=lambda i: (whole[i] - exact[i], i))
-    for i in by_remainder[: spare - sum(whole)]:
-        whole[i] += 1
-    return [w + 1 for w in whole]
-
-
-def pfair_cycle(slots: list[int]) -> list[tuple[int, int]]:
-    """For each slot of a cycle, the source and the number of its block, both from 0."""
-    cycle = sum(slots)
-    releases: list[list[tuple[int, int]]] = [[] for _ in range(cycle)]
-    for source, share in enumerate(slots):
-        for block in range(share):
-            releases[block * cycle // share].append((source, block))
+    # A share is whole / part; whole numbers keep every release and deadline exact.
+    shares = [(share.numerator, share.denominator) for share in (w / total for w in exact)]
+    waiting = [(0, source, 0) for source, count in enumerate(blocks) if count and shares[source][0]]
+    heapify(waiting)
     ready: list[tuple[int, int, int]] = []
-    order = []
-    for released in releases:
-        for source, block in released:
-            heappush(ready, (-(-(block + 1) * cycle // slots[source]), source, block))
+    order, slot = [], 0
+    while waiting or ready:
+        if not ready:
+            slot = max(slot, waiting[0][0])  # slots of sources that have run out stay empty
+        while waiting and waiting[0][0] <= slot:
+            _, source, block = heappop(waiting)
+            whole, part = shares[source]
+            heappush(ready, (-(-(block + 1) * part // whole), source, block))
         _, source, block = heappop(ready)
-        order.append((source, block))
+        order.append((slot, source, block))
+        slot += 1
+        if block + 1 < blocks[source]:
+            whole, part = shares[source]
+            heappush(waiting, ((block + 1) * part // whole, source, block + 1))
     return order
 
 
 def damped_weights(documents: DataFrame, source_column: str = "source", power: float = 0.5) -> dict[str | None, float]:
     """Weights that follow source sizes to a power below 1, so large sources weigh less.
 
-    The ``NAMED_SOURCES`` largest sources get weights of their own, all others
-    together the weight under None.
+    The ``NAMED_SOURCES`` largest sources get weights of their own.  All others
+    share a stream, under None, that weighs as much as they would one by one.
     """
-    counts = documents.groupBy(F.col(source_column).alias("source")).agg(F.count(F.lit(1)).alias("rows"))
-    total = counts.agg(F.sum("rows")).first()[0] or 0
-    named = counts.where("source is not null").orderBy(F.desc("rows"), "source").limit(NAMED_SOURCES).collect()
-    rest = total - sum(r["rows"] for r in named)
-    return {r["source"]: float(r["rows"]) ** power for r in named} | ({None: float(rest) ** power} if rest else {})
+    counts = documents.groupBy(F.col(source_column).cast("string").alias("source")).agg(F.count(F.lit(1)).alias("rows"))
+    weighed = counts.withColumn("weight", F.pow("rows", F.lit(power)))
+    total = weighed.agg(F.sum("weight"), F.count(F.lit(1))).first()
+    named = weighed.where("source is not null").orderBy(F.desc("rows"), "source").limit(NAMED_SOURCES).collect()
+    weights: dict[str | None, float] = {r["source"]: r["weight"] for r in named}
+    return weights | ({None: max(total[0] - sum(weights.values()), 1.0)} if total[1] > len(named) else {})
 
 
-def _numbered(documents: DataFrame, stream: Column, order: list[Column]) -> DataFrame:
-    """Number the rows of each stream from 0 without bringing a stream together.
+def _numbered(rows: DataFrame, order: list[Column]) -> DataFrame:
+    """Number the rows of each ``stream`` from 0 without bringing a stream together.
 
     Rows are spread over shards by a hash.  Each shard numbers its own rows,
     and a table of shard sizes tells how many rows come before it.
     """
-    shards = max(16, documents.count() // SHARD_ROWS)
-    spread = documents.withColumn("_stream", stream).withColumn("_shard", F.pmod(F.xxhash64(*order), F.lit(shards)).cast("int"))
-    sizes = spread.groupBy("_stream", "_shard").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy("_stream").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_stream", "_shard", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
-    own = F.row_number().over(Window.partitionBy("_stream", "_shard").orderBy(*order)) - 1
-    return spread.withColumn("_own", own).join(starts, ["_stream", "_shard"]).withColumn("_number", F.col("_start") + F.col("_own"))
+    shards = max(16, rows.count() // SHARD_ROWS)
+    spread = rows.withColumn("shard", F.pmod(F.xxhash64(*order), F.lit(shards)).cast("int"))
+    sizes = spread.groupBy("stream", "shard").agg(F.count(F.lit(1)).alias("size"))
+    before = Window.partitionBy("stream").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("stream", "shard", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"))
+    own = F.row_number().over(Window.partitionBy("stream", "shard").orderBy(*order)) - 1
+    return spread.withColumn("own", own).join(starts, ["stream", "shard"]).select("row", "stream", (F.col("start") + F.col("own")).alias("number"))
 
 
 def mix_sources(
@@ -93,39 +94,31 @@ def mix_sources(
     source_column: str = "source",
     id_column: str = "doc_id",
     block_rows: int = 16,
-    cycle_slots: int = CYCLE_SLOTS,
 ) -> DataFrame:
     """Add ``mix_slot`` and ``mix_place``, whose order is the mixed order.
 
     ``mix_slot`` (bigint) is the slot of the row's block and ``mix_place`` (int)
-    the row's place in the block.  Existing columns of these names are replaced.
+    the row's place in the block.
     """
     named = [s for s in weights if s is not None]
-    listed = [*named, None]
-    values = [weights.get(s, 0.0) for s in listed]
-    if not any(values):
-        values = [1.0] * len(listed)
-    if values[-1] == 0:  # rows of unlisted sources still need a place, the rarest one
-        values[-1] = min(v for v in values if v > 0) / 1000
-    slots = slots_per_cycle(values, max(cycle_slots, 4 * len(listed)))
+    values = [weights.get(s, 0.0) for s in [*named, None]]
+    positive = [v for v in values if v > 0] or [1.0]
+    # Rows of unlisted or weightless sources still need a place, the rarest ones.
+    values = [v if v > 0 else min(positive) / 1000 for v in values]
     spark = documents.sparkSession
-    cycle = [(source, slots[source], block, slot) for slot, (source, block) in enumerate(pfair_cycle(slots))]
-    turns = spark.createDataFrame(cycle, "_stream int, _share int, _turn int, _offset int")
-    shares = spark.createDataFrame(
-        [(s, i, slots[i]) for i, s in enumerate(named)], "_source string, _stream int, _share int"
-    )
-    columns = [c for c in documents.columns if c not in ("mix_slot", "mix_place")]
-    known = documents.select(columns).join(F.broadcast(shares), F.col(source_column).cast("string") == F.col("_source"), "left")
-    stream = F.coalesce("_stream", F.lit(len(named)))
-    hashable = [c for c, kind in documents.select(columns).dtypes if not kind.startswith("map")]
-    numbered = _numbered(known.drop("_share", "_source"), stream, [F.col(id_column), F.xxhash64(*hashable)])
-    block = F.floor(F.col("_number") / F.lit(block_rows))
-    share = F.element_at(F.array(*map(F.lit, slots)), F.col("_stream") + 1)
-    placed = numbered.withColumns({"_turn": (block % share).cast("int"), "_cycle": F.floor(block / share)})
-    return placed.join(F.broadcast(turns.drop("_share")), ["_stream", "_turn"]).select(
-        *columns,
-        (F.col("_cycle") * sum(slots) + F.col("_offset")).alias("mix_slot"),
-        (F.col("_number") % block_rows).cast("int").alias("mix_place"),
+    streams = spark.createDataFrame([(s, i) for i, s in enumerate(named)], "name string, known int")
+    plain = documents.drop("mix_slot", "mix_place")
+    hashable = [F.col(f"`{c}`") for c, kind in plain.dtypes if "map<" not in kind]
+    rows = plain.select(F.struct("*").alias("row"), F.col(source_column).cast("string").alias("name"), F.col(id_column).alias("id"), F.xxhash64(*hashable).alias("content"))
+    known = rows.join(F.broadcast(streams), "name", "left").withColumn("stream", F.coalesce("known", F.lit(len(named))))
+    sizes = {r["stream"]: r["count"] for r in known.groupBy("stream").count().collect()}
+    block_rows = max(block_rows, -(-sum(sizes.values()) // MOST_BLOCKS))
+    blocks = [-(-sizes.get(i, 0) // block_rows) for i in range(len(values))]
+    slots, sources, numbers = zip(*pfair_schedule(values, blocks)) if sizes else ((), (), ())
+    turns = pa.table({"mix_slot": pa.array(slots, pa.int64()), "stream": pa.array(sources, pa.int32()), "block": pa.array(numbers, pa.int64())})
+    placed = _numbered(known, [F.col("id"), F.col("content")]).withColumn("block", F.floor(F.col("number") / F.lit(block_rows)))
+    return placed.join(spark.createDataFrame(turns), ["stream", "block"]).select(
+        "row.*", "mix_slot", (F.col("number") % block_rows).cast("int").alias("mix_place")
     )
 
 

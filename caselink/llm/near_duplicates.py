@@ -189,5 +189,5 @@ def drop_near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_c
     dropped = groups.where(F.col(id_column) != F.col("component_id")).select(id_column).distinct()
     named = documents.where(F.col(id_column).isNotNull()).join(dropped, id_column, "left_anti")
     order = Window.partitionBy(id_column).orderBy(F.xxhash64(text_column))
-    first = named.withColumn("_copy", F.row_number().over(order)).where("_copy = 1").drop("_copy")
-    return first.select(documents.columns).unionByName(documents.where(F.col(id_column).isNull()))
+    copies = named.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns)).alias("row"), F.row_number().over(order).alias("copy"))
+    return copies.where("copy = 1").select("row.*").unionByName(documents.where(F.col(id_column).isNull()))

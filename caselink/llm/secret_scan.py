@@ -46,7 +46,12 @@ BASE_RULES = (
 )
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    # Up to the end line; without one, the lines that hold nothing but key text.
+    SecretRule(
+        "private_key",
+        r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+        r"(?:[A-Za-z0-9+/=,:\s\\-]*?-----END [A-Z ]*PRIVATE KEY-----|(?:\s*[\r\n]+[A-Za-z0-9+/=]+(?=\s*(?:[\r\n]|$))){0,1000})",
+    ),
     SecretRule("forge_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
 )
 SPANS = "array<struct<kind:string,start:int,end:int>>"
@@ -149,23 +154,23 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: kind, start and end of every secret, by start, then rule order.
 
-    An existing column named ``secrets`` is replaced.
+    An existing column named ``secrets`` is replaced; columns of any other name stay.
     """
     queries = {r.kind: trigram_query(r.pattern) for r in rules}
     trigrams = sorted({t for sets in queries.values() for q in sets for t in q})
     text = F.coalesce(F.col(text_column), F.lit(""))
     # Equal keys of different rows only add candidates, which are searched anyway.
     key = F.xxhash64(F.col(id_column), text)
-    keyed = documents.drop("secrets").withColumn("_key", key)
+    keyed = documents.drop("secrets").select(F.struct("*").alias("row"), key.alias("key"))
     if trigrams:
         indexed = {k: q for k, q in queries.items() if q}
-        candidates = rule_candidates(trigram_postings(documents, key, text, trigrams), indexed)
-        keyed = keyed.join(candidates.select(F.col("key").alias("_key"), F.col("rules").alias("_rules")), "_key", "left")
+        keyed = keyed.join(rule_candidates(trigram_postings(documents, key, text, trigrams), indexed), "key", "left")
     else:
-        keyed = keyed.withColumn("_rules", F.array().cast("array<string>"))
+        keyed = keyed.withColumn("rules", F.array().cast("array<string>"))
+    text = F.coalesce(F.col("row")[text_column], F.lit(""))
     none = F.array().cast(SPANS)
     found = [
-        F.when(F.array_contains("_rules", r.kind), match_spans(text, r)).otherwise(none) if queries[r.kind] else match_spans(text, r)
+        F.when(F.array_contains("rules", r.kind), match_spans(text, r)).otherwise(none) if queries[r.kind] else match_spans(text, r)
         for r in rules
     ]
     place = F.create_map(*(F.lit(x) for i, r in enumerate(rules) for x in (r.kind, i)))
@@ -174,7 +179,7 @@ def find_secrets(
         by_start = a["start"] - b["start"]
         return F.when(by_start != 0, by_start).otherwise(place[a["kind"]] - place[b["kind"]])
 
-    return keyed.withColumn("secrets", F.array_sort(F.concat(*found), order)).drop("_key", "_rules")
+    return keyed.select("row.*", F.array_sort(F.concat(*found), order).alias("secrets"))
 
 
 def mask_secrets(text: Column, secrets: Column, mask: str = "[secret]") -> Column:

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 from caselink.llm import fingerprints, near_duplicates, pieces, secret_scan, token_store
 from caselink.llm.fixity import audit_replicas, record_digests
 from caselink.llm.language import learn_languages, predict_language
-from caselink.llm.mixing import mix_sources, pfair_cycle, slots_per_cycle
+from caselink.llm.mixing import damped_weights, mix_sources, pfair_schedule
 from caselink.llm.neighbours import nearest_neighbours
 from caselink.llm.toxicity import learn_toxicity, toxicity_score
 
@@ -180,13 +180,19 @@ def test_secrets_are_found_and_masked(spark):
     assert masked[0] == "é [secret]' [secret] [secret]" and masked[5] == "[secret]" and masked[3] is None
 
 
-def test_every_source_stays_within_a_block_of_its_share():
-    slots = slots_per_cycle([0.5, 0.3, 0.19, 0.01], 1000)
-    done = [0] * len(slots)
-    for slot, (source, block) in enumerate(pfair_cycle(slots), 1):
-        assert block == done[source]
+def test_sources_stay_less_than_a_block_from_their_exact_share():
+    weights = [0.5, 2**0.5 / 10, 3**0.5 / 10, *[0.0103] * 18]
+    blocks = [int(w * 90_000) for w in weights]
+    done = [0] * len(weights)
+    for turn, (slot, source, block) in enumerate(pfair_schedule(weights, blocks), 1):
+        assert (slot, block) == (turn - 1, done[source])
         done[source] += 1
-        assert all(abs(n - slot * share / 1000) < 1 for n, share in zip(done, slots))
+        if turn % 97 == 0 or turn < 500:
+            assert all(abs(n - turn * w / sum(weights)) < 1 for n, w in zip(done, weights))
+        if turn == 80_000:
+            break
+    rest = pfair_schedule([1, 1], [2, 5])
+    assert [s for s, _, _ in rest] == [0, 1, 2, 3, 4, 6, 8] and sorted(r[1:] for r in rest) == [(0, 0), (0, 1), *((1, n) for n in range(5))]
 
 
 def test_mixing_keeps_every_row(spark):
@@ -195,6 +201,8 @@ def test_mixing_keeps_every_row(spark):
     assert mixed.count() == documents.count()
     assert mixed.select("mix_slot", "mix_place").distinct().count() == documents.count()
     assert mix_sources(documents.limit(0), {"web": 1.0}).count() == 0
+    web = documents.where("source = 'web'").count()
+    assert damped_weights(documents) == {"web": web**0.5, None: (documents.count() - web) ** 0.5}
 
 
 def test_language_and_toxicity_learn_from_labels(spark):
