@@ -42,10 +42,15 @@ def mix_by_weight(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Token ids of every document."""
+    """Token ids of every document.
+
+    The mixed order is that of the written files and their rows.  Readers take
+    files in another order, so ``mix_file`` and ``mix_row`` keep each row's place.
+    """
     model = read_model(tokenizer_file(PIECE_MODEL))
-    ids = encode_pieces("text", model)
-    return docs.select("doc_id", "source", "lang", ids.alias("ids")).withColumn("n_tokens", F.size("ids"))
+    place = [F.col("_metadata.file_name").alias("mix_file"), F.col("_metadata.row_index").alias("mix_row")]
+    ids = docs.select("doc_id", "source", "lang", *place, encode_pieces("text", model).alias("ids"))
+    return ids.withColumn("n_tokens", F.size("ids"))
 
 
 STAGES = [
