@@ -31,7 +31,7 @@ SLOTS = 1 << 18
 SIZES = (2, 3, 4)
 LEXICON_WORDS = 5_000
 MAX_ROWS = 6_000
-PASSAGE_WORDS = 48
+PASSAGE_WORDS = 400
 SEQUENCE_WORDS = 32
 BLOCK_WORDS = 40_000
 BATCH_WORDS = 1_000_000
@@ -127,6 +127,19 @@ class LanguageModel:
                 result[i] = (self.languages[best], float(min(mean[best], 1.0)))
         return result
 
+    def runs(self, text: str) -> list[tuple[str, int, int]]:
+        """Language, start and end of each run of words that most likely share a language."""
+        found = list(WORD.finditer(text)) if self.languages else []
+        if not found:
+            return []
+        place: dict[str, int] = {}
+        at = np.array([place.setdefault(m.group().lower(), len(place)) for m in found])
+        shares, _ = self.marginals(self.word_scores(list(place))[at], np.array([len(at)]))
+        best = shares.argmax(axis=1)
+        starts = np.flatnonzero(np.append(True, best[1:] != best[:-1]))
+        ends = np.append(starts[1:], len(best)) - 1
+        return [(self.languages[best[a]], found[a].start(), found[b].end()) for a, b in zip(starts, ends)]
+
 
 def fit(passages: list[list[str]], languages: list[str], epochs: int = 4) -> LanguageModel:
     """Train on passages of words with one language each, by AdaGrad on the likelihood."""
@@ -214,3 +227,17 @@ def predict_language(text: Column | str, model: LanguageModel) -> Column:
         return pa.array([{"language": name, "score": score} for name, score in found], kind)
 
     return predict(text)
+
+
+def language_runs(text: Column | str, model: LanguageModel) -> Column:
+    """Runs of words in one language: an array of ``language``, ``start`` and ``end`` (code points, end exclusive).
+
+    Texts without a word, and null texts, have none.
+    """
+    kind = pa.list_(pa.struct([("language", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+
+    @F.arrow_udf("array<struct<language:string,start:int,end:int>>")
+    def runs(texts: pa.Array) -> pa.Array:
+        return pa.array([[dict(zip(("language", "start", "end"), r)) for r in model.runs(t or "")] for t in texts.to_pylist()], kind)
+
+    return runs(text)

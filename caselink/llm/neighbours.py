@@ -32,7 +32,7 @@ SHARED = 8
 PIVOTS = 128
 BLOCK = 512
 STARTS = 3
-ROUNDS = 1
+CHANGED = 0.05
 BEAM = 400
 FIRST_STEPS = 3
 POOL = "array<struct<distance:double,node:bigint,open:boolean>>"
@@ -150,8 +150,13 @@ def neighbour_graph(nodes: DataFrame) -> DataFrame:
     pivots = np.array_split(np.random.default_rng(5).permutation(_matrix(points))[: STARTS * PIVOTS], min(STARTS, len(points)))
     found = [_starting_links(nodes, p) for p in pivots]
     graph = materialize(_merged(found[0].unionByName(found[1]).unionByName(found[2]) if len(found) == 3 else found[0]), "graph")
-    for _ in range(ROUNDS):
-        graph = materialize(_merged(graph.unionByName(_introduced(graph, nodes))), "graph")
+    changed = 1.0
+    while changed > CHANGED:
+        better = materialize(_merged(graph.unionByName(_introduced(graph, nodes))), "graph")
+        new = F.size(F.array_except(better["near.node"], graph["near.node"]))
+        # Links only ever get shorter, so the share of new ones falls to nothing.
+        changed = better.join(graph, "node").agg(F.sum(new) / F.greatest(F.sum(F.size(better["near"])), F.lit(1))).first()[0] or 0.0
+        graph = better
     return graph
 
 

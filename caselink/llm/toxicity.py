@@ -31,7 +31,7 @@ WORD = re.compile(r"\w+")
 SLOTS = 1 << 22
 PREFIXES = (4, 5, 6)
 MAX_ROWS = 12_000
-EVIDENCE = 20.0
+EVIDENCE = 8.0
 MEMO_ENTRIES = 300_000
 
 

@@ -19,10 +19,11 @@ from tokenizers import Tokenizer
 
 from caselink.llm import fingerprints, near_duplicates, pieces, secret_scan, token_store
 from caselink.llm.fixity import audit_replicas, record_digests
-from caselink.llm.language import learn_languages, predict_language
+from caselink.llm.language import language_runs, learn_languages, predict_language
 from caselink.llm.mixing import damped_weights, mix_sources, pfair_schedule
 from caselink.llm.neighbours import nearest_neighbours
-from caselink.llm.toxicity import learn_toxicity, toxicity_score
+from caselink.llm.toxicity import fit as fit_toxicity
+from caselink.llm.toxicity import learn_toxicity, text_slots, toxicity_score
 
 WORDS = "river stone cloud lamp green seven paper under winter glass token bread".split()
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -213,6 +214,9 @@ def test_language_and_toxicity_learn_from_labels(spark):
     model = learn_languages(documents.where("doc_id < 300"))
     right = documents.where("doc_id >= 300").select("lang", predict_language("text", model).alias("p")).where("lang = p.language").count()
     assert right >= 98
+    mixed = spark.createDataFrame([("The and thing shall with the; der und nicht schlecht zwei und",), ("",), (None,)], "text string")
+    runs = [[tuple(r) for r in row.runs] for row in mixed.select(language_runs("text", model).alias("runs")).collect()]
+    assert runs == [[("en", 0, 28), ("de", 30, 61)], [], []]
     labels = documents.select("doc_id", (F.col("doc_id") % 5 == 0).cast("int").alias("toxic"))
     machine = learn_toxicity(documents, labels.where("doc_id < 300"))
     scored = documents.where("doc_id >= 300").select((toxicity_score("text", machine) >= 0.5).alias("bad"), (F.col("doc_id") % 5 == 0).alias("real"))
@@ -250,3 +254,14 @@ def test_neighbours_are_found_among_copies_and_odd_vectors(spark):
     for query in (100, 200):
         distance = np.sqrt(((matrix - matrix[query]) ** 2).sum(axis=1))
         assert near[query] == [int(ids[j]) for j in np.lexsort((ids, distance)) if ids[j] != query][:10]
+
+
+def test_two_harmless_words_can_be_toxic_together():
+    rng = random.Random(3)
+    rows = []
+    for _ in range(2500):
+        one, other = rng.random() < 0.3, rng.random() < 0.3
+        rows.append((" ".join(rng.choices(WORDS, k=20) + ["grennim"] * one + ["tolvak"] * other), int(one and other)))
+    model = fit_toxicity([np.array(sorted(text_slots(t))) for t, _ in rows[:2000]], np.array([y for _, y in rows[:2000]]))
+    assert model.score("grennim") < 0.5 and model.score("tolvak") < 0.5 and model.score("grennim tolvak") > 0.5
+    assert sum((model.score(t) >= 0.5) == bool(y) for t, y in rows[2000:]) >= 490
