@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from caselink.llm.segments import SegmentEncoder, spread
 
 SPACE = "\u2581"
-KNOWN_PAIRS = 400_000
+KNOWN_PAIRS = 250_000
 
 
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -213,3 +213,19 @@ def decode_pieces(ids: Column | str, model: bytes) -> Column:
         return _codec(model).decode(tokens)
 
     return decode(ids)
+
+
+def encode_and_decode_pieces(text: Column | str, model: bytes) -> Column:
+    """Struct of ``ids``, as ``encode_pieces`` gives them, and ``decoded``, their text.
+
+    One pass over each batch serves both, so no text is encoded twice.
+    """
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:string>")
+    def recode(texts: pa.Array) -> pa.Array:
+        ids = _codec(model).encode(texts)
+        decoded = _codec(model).decode(ids)
+        pa.default_memory_pool().release_unused()
+        return pa.StructArray.from_arrays([ids, decoded], ["ids", "decoded"])
+
+    return recode(text)

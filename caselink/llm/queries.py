@@ -12,7 +12,7 @@ from caselink.llm.language import learn_languages, predict_language
 from caselink.llm.mixing import damped_weights, mix_sources
 from caselink.llm.near_duplicates import near_duplicate_groups
 from caselink.llm.neighbours import nearest_neighbours
-from caselink.llm.pieces import decode_pieces, encode_pieces, read_model
+from caselink.llm.pieces import encode_and_decode_pieces, read_model
 from caselink.llm.secret_scan import BASE_RULES, find_secrets, spans_text
 from caselink.llm.signature_join import similar_document_groups
 from caselink.llm.token_store import read_token_shards, write_token_shards
@@ -45,12 +45,13 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document encoded to pieces and decoded again."""
     model = read_model(tokenizer_file(PIECE_MODEL))
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", encode_pieces("text", model).alias("ids"))
+    recoded = encode_and_decode_pieces("text", model).alias("p")
+    encoded = read_table(spark, tables_dir, "documents").select("doc_id", recoded).select("doc_id", "p.*")
     return encoded.select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(decode_pieces("ids", model), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

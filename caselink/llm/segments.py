@@ -16,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-MEMO_BYTES = 80 << 20
-ENTRY_BYTES = 200
-TEXTS_AT_ONCE = 3_000
+MEMO_BYTES = 48 << 20
+ENTRY_BYTES = 300
+TEXTS_AT_ONCE = 1_500
 SEGMENTS_AT_ONCE = 1 << 18
 
 
