@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from hashlib import sha256
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,17 +44,30 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def _token_digests(tokens: Column) -> Column:
+    """Token count and digests of a struct of ``ids`` and ``decoded``.
+
+    It runs in the worker that made the tokens, so these never travel to Spark's own memory.
+    """
+    kind = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+
+    @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
+    def digests(rows: pa.Array) -> pa.Array:
+        found = []
+        for ids, decoded in zip(rows.field("ids"), rows.field("decoded")):
+            numbers = ids.values.to_numpy().tolist()
+            texts = (",".join(map(str, numbers)), decoded.as_py())
+            found.append((len(numbers), *(sha256(t.encode()).hexdigest() for t in texts)))
+        return pa.array([dict(zip(kind.names, row)) for row in found], kind)
+
+    return digests(tokens)
+
+
 def document_piece_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts and digests of every document encoded to pieces and decoded again."""
     model = read_model(tokenizer_file(PIECE_MODEL))
-    recoded = encode_and_decode_pieces("text", model).alias("p")
-    encoded = read_table(spark, tables_dir, "documents").select("doc_id", recoded).select("doc_id", "p.*")
-    return encoded.select(
-        "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    digests = _token_digests(encode_and_decode_pieces("text", model)).alias("d")
+    return read_table(spark, tables_dir, "documents").select("doc_id", digests).select("doc_id", "d.*")
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
