@@ -18,6 +18,7 @@ from caselink.operators import fuzzy as Z
 from caselink.operators import linking as L
 from caselink.operators import semantic as S
 from caselink.operators.index import first_by_key, keyed_accounts, keyed_contacts
+from caselink.operators.name_vectors import name_vector_link
 from caselink.operators.prep import case_versions
 from caselink.sources.tables import materialize
 
@@ -89,9 +90,8 @@ def resolve_hybrid(cases: DataFrame, accounts: DataFrame, contacts: DataFrame, t
                    vector_threshold: float = 0.80) -> DataFrame:
     """Enrichment tiers, accounts and contacts independently.
 
-    Name: exact key, then partial token set on the raw name.  Text: mention in
-    the normalized text, then the case text vector.  (Typed names carry no
-    vectors of their own, so the vector tier runs on the case text.)
+    Name: exact key, then partial token set on the raw name, then the name's
+    trigram vector.  Text: mention in the normalized text, then the case text vector.
     Returns ``Id, LastModifiedDate, account_id, account_method, contact_id, contact_method``.
     """
     v = case_versions(cases, "AccountId", "ContactId", "Account_Name__c", "Contact_Name__c",
@@ -104,6 +104,10 @@ def resolve_hybrid(cases: DataFrame, accounts: DataFrame, contacts: DataFrame, t
         return Z.partial_token_account_link(r, accounts, name_threshold).select(
             *KEY, "account_id", F.lit("partial_token").alias("method"))
 
+    def name_vector(r, lookup, kind):
+        found = name_vector_link(r, lookup, kind, vector_threshold)
+        return found.select(*KEY, F.col("linked_id").alias(f"{kind}_id"), F.lit("name_vector").alias("method"))
+
     def mention_acc(r):
         return Z.mention_account_link(r, accounts, mention_threshold).select(
             *KEY, "account_id", F.lit("mention").alias("method"))
@@ -140,9 +144,9 @@ def resolve_hybrid(cases: DataFrame, accounts: DataFrame, contacts: DataFrame, t
     con_stored = v.where(~T.is_blank("ContactId")).select(*KEY, F.col("ContactId").alias("contact_id"),
                                                             F.lit("stored").alias("method"))
     acc = acc_stored.unionByName(_tiered(v.where(T.is_blank("AccountId")),
-                                         [exact_acc, partial_acc, mention_acc, vector_acc], "account_id"))
+                                         [exact_acc, partial_acc, lambda r: name_vector(r, accounts, "account"), mention_acc, vector_acc], "account_id"))
     con = con_stored.unionByName(_tiered(v.where(T.is_blank("ContactId")),
-                                         [exact_con, partial_con, mention_con, vector_con], "contact_id"))
+                                         [exact_con, partial_con, lambda r: name_vector(r, contacts, "contact"), mention_con, vector_con], "contact_id"))
     return acc.withColumnRenamed("method", "account_method").join(
         con.withColumnRenamed("method", "contact_method"), KEY)
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from caselink.functions import text as T
 from caselink.operators import classify as C
+from caselink.operators import exports as X
 from caselink.operators import fuzzy as Z
 from caselink.operators import linking as L
 from caselink.operators import merge as M
@@ -158,6 +159,25 @@ def link_cases_by_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return linked.drop("_needed_account", "_needed_contact")
 
 
+def link_cases_from_exports(spark: SparkSession, cases_csv: str, accounts_csv: str, contacts_csv: str) -> DataFrame:
+    """Fill missing ids of cases from plain CSV exports, accounts and contacts each on their own.
+
+    Headers bind in any letter case, and a missing required column raises.
+    """
+    cases = files.read_export(spark, cases_csv, [*KEY, "AccountId", "ContactId", "Account_Name__c", "Contact_Name__c"])
+    modified = F.to_timestamp(F.concat("LastModifiedDate", F.lit("+00:00")), f"{files.TIMESTAMP_TEXT}XXX")
+    versions = materialize(P.case_versions(cases.drop("row_ord").withColumn("LastModifiedDate", modified),
+                                           "AccountId", "ContactId", "Account_Name__c", "Contact_Name__c"), "exported-cases")
+    accounts = files.read_export(spark, accounts_csv, ["Id", "Name"])
+    contacts = files.read_export(spark, contacts_csv, ["Id", "FirstName", "LastName"])
+    accounts = accounts.select("Id", "row_ord", T.plain_company_key("Name").alias("key"))
+    contacts = contacts.select("Id", "row_ord", T.names_person_key(X.full_name("FirstName", "LastName")).alias("key"))
+    by_account = X.link_by_name(versions, accounts, "AccountId", T.plain_company_key("Account_Name__c"))
+    by_contact = X.link_by_name(versions, contacts, "ContactId", T.names_person_key("Contact_Name__c"))
+    return by_account.withColumnRenamed("method", "account_method").join(
+        by_contact.withColumnRenamed("method", "contact_method"), KEY)
+
+
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of one name-linking run."""
     cases, accounts, contacts = (_t(spark, tables_dir, n) for n in ("cases", "accounts", "contacts"))

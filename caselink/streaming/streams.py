@@ -96,10 +96,10 @@ def run_to_files(stream: DataFrame, sink: str, checkpoint: str) -> None:
     q.awaitTermination()
 
 
-def read_sink(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
+def read_sink(spark: SparkSession, sink: str, schema: StructType | str, form: str = "parquet") -> DataFrame:
     """What a stream has written; empty if it has not written anything yet."""
     try:
-        return spark.read.schema(schema).parquet(sink)
+        return spark.read.schema(schema).format(form).load(sink)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
