@@ -147,3 +147,22 @@ def backfill_account(cases: DataFrame, accounts: DataFrame, contacts: DataFrame)
         F.when(fill, F.col("_contact_account")).otherwise(F.col("account_id")).alias("account_id"),
         "contact_id",
     )
+
+
+def link_by_known_names(cases: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Accounts for unlinked cases by what their typed name stands for in linked ones.
+
+    ``support`` counts the cases that link this name to this account and ``known`` those
+    that link it to any.  The best supported account wins, ties to the smallest ``row_ord``.
+    """
+    keyed = cases.select("Id", "LastModifiedDate", "AccountId", T.company_key("Account_Name__c").alias("name_key")).where("name_key != ''")
+    linked = keyed.where(~T.is_blank("AccountId")).select("Id", "AccountId", "name_key").distinct()
+    places = accounts.select(F.col("Id").alias("AccountId"), "row_ord")
+    evidence = lookup_join(linked, places, "AccountId", F.xxhash64("Id")).where("row_ord is not null")
+    support = evidence.groupBy("name_key", "AccountId", "row_ord").agg(F.count(F.lit(1)).alias("support"))
+    best = support.groupBy("name_key").agg(F.min(F.struct((-F.col("support")).alias("down"), "row_ord", "AccountId")).alias("best"))
+    known = evidence.select("name_key", "Id").distinct().groupBy("name_key").agg(F.count(F.lit(1)).alias("known"))
+    found = best.join(known, "name_key").select(
+        "name_key", F.col("best.AccountId").alias("account_id"), (-F.col("best.down")).alias("support"), "known")
+    versions = keyed.where(T.is_blank("AccountId")).dropDuplicates(["Id", "LastModifiedDate"]).drop("AccountId")
+    return lookup_join(versions, found, "name_key", _salt()).where("account_id is not null").drop("name_key")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caselink.operators import audit, duplicates
+from caselink.operators import audit, duplicates, linking, merge
 from caselink.sources.tables import materialize, new_output_path, read_table
 
 
@@ -52,3 +52,14 @@ def check_case_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def account_threshold_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision and recall of account linking by name at several fuzzy thresholds."""
     return audit.account_threshold_report(read_table(spark, tables_dir, "cases"), read_table(spark, tables_dir, "accounts"))
+
+
+def log_upsert_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write and return the old and new values of everything that merging the update feed changes."""
+    changes = merge.upsert_changes(read_table(spark, tables_dir, "cases"), read_table(spark, tables_dir, "case_updates"))
+    return materialize(changes, "upsert-change-log")
+
+
+def link_cases_by_known_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts that a typed name already stands for in linked cases, even if it resembles no account name."""
+    return linking.link_by_known_names(read_table(spark, tables_dir, "cases"), read_table(spark, tables_dir, "accounts"))

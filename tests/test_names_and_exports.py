@@ -188,6 +188,6 @@ def test_a_repeated_batch_counts_once(spark, scratch_dir, lookups):
     for _ in range(2):
         records.write_batch(lines, 4, *lookups, scratch_dir)
     # An attempt that stopped before its commit leaves files that nobody reads.
-    records.link_records(lines, *lookups).write.text(f"{scratch_dir}/records/batch=5/attempt=stopped")
+    lines.write.text(f"{scratch_dir}/records/batch=5/attempt=stopped")
     read = sorted(r.record for r in records.read_linked_records(spark, scratch_dir).collect())
     assert len(read) == 2 and "no object" in read

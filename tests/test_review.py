@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caselink.functions import similarity as S
 from caselink.functions import text as T
-from caselink.operators import classify, duplicates
+from caselink.operators import classify, duplicates, merge
 from caselink.operators.similar_names import similar_strings
 from caselink.plans import review
 from caselink.sources.tables import read_table
@@ -154,3 +154,45 @@ def test_a_label_under_two_orders_is_one_label(spark):
     rules = [("type", "A", 1, "alpha"), ("type", "A", 5, "gamma"), ("type", "B", 2, "betabeta")]
     table = spark.createDataFrame(rules, "dimension string, label string, rule_ord int, keyword string")
     assert classify.load_keyword_rules(table) == {"type": [("A", 1, ["alpha", "gamma"]), ("B", 2, ["betabeta"])]}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_change_log_undoes_the_merge(spark, folder):
+    cases, updates = (read_table(spark, tables_dir(folder), n) for n in ("cases", "case_updates"))
+    fields = merge.UPDATE_FIELDS
+    before = {r.Id: r for r in merge.latest_versions(cases, ["Id", *fields, "LastModifiedDate"]).collect()}
+    merged = {r.Id: r.asDict() for r in merge.upsert_by_key(cases, updates)[0].collect()}
+    repeats = Counter(r.Id for r in updates.select("Id").collect())
+    log = review.log_upsert_changes(spark, tables_dir(folder)).collect()
+    assert sorted(r.Id for r in log) == sorted(i for i, n in repeats.items() if n == 1)
+    for r in log:
+        row = merged[r.Id]
+        assert row["LastModifiedDate"] == r.new_modified
+        assert r.action == ("insert" if r.Id not in before else "update" if r.changes else "unchanged")
+        assert [c.column_name for c in r.changes] == [f for f in fields if row[f] != (before[r.Id][f] if r.Id in before else None)]
+        for c in r.changes:
+            assert row[c.column_name] == c.new_value
+            row[c.column_name] = c.old_value
+        row["LastModifiedDate"] = r.old_modified
+        if r.action == "insert":
+            del merged[r.Id]
+    assert {i: tuple(r[f] for f in (*fields, "LastModifiedDate")) for i, r in merged.items()} == {
+        i: tuple(r[f] for f in (*fields, "LastModifiedDate")) for i, r in before.items()}
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_known_names_equal_brute_force(spark, folder):
+    places = {r.Id: r.row_ord for r in read_table(spark, tables_dir(folder), "accounts").collect()}
+    rows = read_table(spark, tables_dir(folder), "cases").select("Id", "LastModifiedDate", "AccountId", T.company_key("Account_Name__c").alias("key")).collect()
+    evidence = defaultdict(lambda: defaultdict(set))
+    for r in rows:
+        if r.key and r.AccountId in places:
+            evidence[r.key][r.AccountId].add(r.Id)
+    wanted = set()
+    for r in rows:
+        if blank(r.AccountId) and r.key in evidence:
+            found = evidence[r.key]
+            best = min(found, key=lambda a: (-len(found[a]), places[a], a))
+            wanted.add((r.Id, r.LastModifiedDate, best, len(found[best]), len(set().union(*found.values()))))
+    got = review.link_cases_by_known_names(spark, tables_dir(folder)).collect()
+    assert len(got) == len(wanted) and {tuple(r) for r in got} == wanted
