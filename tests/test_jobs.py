@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from caselink.plans import jobs
 
 T0 = dt.datetime(2025, 6, 1)
@@ -47,6 +49,19 @@ def test_link_cases_by_names_goldens(spark):
     }
 
 
+def test_hybrid_links_a_name_whose_parts_changed_places_by_its_vector(spark):
+    # Made-up company, typed as one word in another order.
+    from caselink.operators.resolve import resolve_hybrid
+
+    accounts = spark.createDataFrame([("A1", "Businessmachinesinternational", 1), ("A2", "Blue Harbor", 2)], "Id string, Name string, row_ord long")
+    contacts = spark.createDataFrame([], "Id string, FullName string, AccountId string, row_ord long")
+    texts = ", ".join(f"null as {c}" for c in ("AccountId", "ContactId", "Contact_Name__c", "Email_Summary__c", "Subject", "Description"))
+    case = spark.sql(f"select 'C1' as Id, timestamp'2024-01-01' as LastModifiedDate, 'InternationalBusinessMachines Inc' as Account_Name__c, {texts}")
+    case = case.select(*(F.col(c).cast("string") if t == "void" else F.col(c) for c, t in case.dtypes))
+    row = resolve_hybrid(case, accounts, contacts, None).first()
+    assert (row.account_id, row.account_method, row.contact_id, row.contact_method) == ("A1", "name_vector", None, "no_match")
+
+
 def test_link_method_counts_cover_every_version(spark):
     from .conftest import tables_dir
 
@@ -54,7 +69,7 @@ def test_link_method_counts_cover_every_version(spark):
     versions = spark.read.parquet(f"{tables_dir()}/cases.parquet").select("Id", "LastModifiedDate").distinct().count()
     for target in ("account", "contact"):
         assert sum(r.cases for r in counts if r.target == target) == versions
-    assert {r.method for r in counts} <= {"stored", "exact", "partial_token", "mention", "semantic", "no_match",
+    assert {r.method for r in counts} <= {"stored", "exact", "partial_token", "name_vector", "mention", "semantic", "no_match",
                                            "contact->account"}
 
 
