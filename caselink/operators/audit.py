@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caselink.functions import text as T
-from caselink.operators.fuzzy import account_key_candidates, token_sort_best
+from caselink.operators.fuzzy import account_key_candidates
 from caselink.operators.index import keyed_accounts
 from caselink.operators.joins import collect_bounded, lookup_join
 from caselink.operators.prep import case_versions
 from caselink.operators.purge import MAX_RULES, rule_predicate
+from caselink.operators.similar_names import most_similar_names
 from caselink.sources.tables import materialize
 
 THRESHOLDS = (70, 75, 80, 85, 90, 95)
@@ -93,7 +94,7 @@ def account_threshold_report(cases: DataFrame, accounts: DataFrame, thresholds:
     considered = lookup_join(named, keys, "AccountId", F.xxhash64("Id", "LastModifiedDate")).where("known").select("Id", "LastModifiedDate", "typed", "true_key")
     considered = materialize(considered, "known-accounts")
     candidates = account_key_candidates(accounts).select("ckey", "ord")
-    best = token_sort_best(considered.select(F.col("typed").alias("pkey")).distinct(), candidates).select(F.col("pkey").alias("typed"), "best_key", "score")
+    best = most_similar_names(considered.select(F.col("typed").alias("pkey")).distinct(), candidates).select(F.col("pkey").alias("typed"), "best_key", "score")
     scored = lookup_join(considered, best, "typed", F.xxhash64("Id", "LastModifiedDate"))
     right = F.col("best_key") == F.col("true_key")
     totals = scored.agg(

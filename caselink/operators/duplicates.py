@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from caselink.functions import text as T
 from caselink.operators.index import keyed_accounts
 from caselink.operators.joins import lookup_join
-from caselink.operators.similar_names import similar_strings, word_sorted
+from caselink.operators.similar_names import similarity_links, word_sorted
 from caselink.sources.tables import materialize
 
 
@@ -43,7 +43,7 @@ def duplicate_accounts(accounts: DataFrame, threshold: int = 85) -> DataFrame:
     keyed = keyed_accounts(accounts, T.plain_company_key).select("Id", "row_ord", word_sorted("name_key").alias("name"))
     keyed = materialize(keyed, "account-names")
     names = keyed.select("name").distinct()
-    tops = linked_groups(similar_strings(names, names, threshold).where("a < b").select("a", "b"))
+    tops = linked_groups(similarity_links(names, threshold))
     grouped = lookup_join(keyed, tops.withColumnRenamed("node", "name"), "name", F.xxhash64("Id"))
     grouped = materialize(grouped.select("Id", "row_ord", F.coalesce("top", "name").alias("top")), "account-groups")
     sizes = grouped.groupBy("top").agg(F.min(F.struct("row_ord", "Id"))["Id"].alias("group_id"), F.count(F.lit(1)).alias("group_size"))

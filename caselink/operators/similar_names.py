@@ -1,28 +1,25 @@
-"""Similarity join of names by shared segments.
-
-Two names are alike when ``200 * LCS / (la + lb)`` of their word-sorted strings
-reaches a threshold, which bounds the characters inserted and deleted between
-them.  Cut into one segment more than that number, a name keeps at least one
-segment unchanged, and only a little shifted, in every name it is like.
-Candidates therefore come from an equi-join on length, place and text of segments,
-and only they are scored.
+"""Similarity search and similarity join of names.
+
+Names are compared by ``200 * LCS / (la + lb)`` of their word-sorted strings.
+Equal strings meet in an equi-join.  The others are dealt into blocks, and each
+block of candidates is searched in memory: lengths and character counts rule out
+nearly all candidates before any is compared character by character.  No pair
+of unlike names is ever a row, so disk and memory follow the number of names.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caselink.functions import similarity as S
+from caselink.functions.names import NameBlock, bits_of
+from caselink.functions.similarity import token_sort_string
+from caselink.operators.matching import scored_tiles, tiled_best
 from caselink.sources.tables import materialize
 
-#: Longer names have too many segment places to list; they find each other by segments at any place.
-LONGEST_LISTED = 60
-
-#: Below this threshold a name may have to keep no segment at all.
-LEAST_THRESHOLD = 67
+#: Names of one task: large blocks cost little memory and are searched with fewer steps a name.
+PROBE_TILE, CANDIDATE_TILE = 32_768, 262_144
 
 
 def word_sorted(key: Column | str) -> Column:
@@ -30,117 +27,97 @@ def word_sorted(key: Column | str) -> Column:
     return F.array_join(F.array_sort(F.filter(F.split(key, " "), lambda w: w != F.lit(""))), " ")
 
 
-def _cuts(threshold: int) -> list[tuple[int, int, int, int, list[int]]]:
-    """How to cut names of length ``lb`` for names of length ``la``, up to ``LONGEST_LISTED``.
+def token_sort_scorer(p: pd.DataFrame, c: pd.DataFrame, threshold: float = 0.0) -> pd.DataFrame:
+    """Best candidate key per probe by token-sort ratio, ties to the smallest ``ord``.
 
-    Rows are la, lb, the start and size of each segment, and its possible starts in the other name.
+    Probes without a candidate at or above ``threshold`` yield no row.
     """
+    c = c.sort_values(["ord", "ckey"], kind="stable")
+    keys, ords = c["ckey"].tolist(), c["ord"].tolist()
+    block = NameBlock([token_sort_string(k) for k in keys])
+    probes = p["pkey"].tolist()
+    names = [token_sort_string(k) for k in probes]
+    bits = bits_of(names)
     rows = []
-    for la in range(1, LONGEST_LISTED + 1):
-        for lb in range(1, LONGEST_LISTED + 1):
-            edits = (100 - threshold) * (la + lb) // 100
-            edits -= (edits + la + lb) % 2  # lengths tell whether the number of edits is odd
-            if edits < abs(la - lb):
-                continue
-            borders = [i * lb // (edits + 1) for i in range(edits + 2)]
-            for start, end in zip(borders, borders[1:]):
-                # What stands before the segment differs by the shift at least, what follows by the rest.
-                shifts = (s for s in range(-edits, edits + 1) if abs(s) + abs(la - lb - s) <= edits)
-                places = [start + s for s in shifts if 0 <= start + s <= la - (end - start)]
-                rows.append((la, lb, start, end - start, places))
-    return rows
-
-
-def _segments(length: int, threshold: int) -> int:
-    """Segments that a name of this length needs, whatever it is compared with."""
-    longest = length * (200 - threshold) // threshold
-    return (100 - threshold) * (length + longest) // 100 + 1
-
-
-def _ratio(a: str, b: str) -> Column:
-    """Similarity of two string columns in percent."""
-
-    @F.arrow_udf("double")
-    def ratio(ones: pa.Array, others: pa.Array) -> pa.Array:
-        left, right = ones.to_pylist(), others.to_pylist()
-        rows = np.arange(len(left))
-        sizes = np.array([len(s) for s in right], dtype=np.int64)
-        lcs = S.lcs_rows(left, rows, right, rows, np.zeros(len(right), dtype=np.int64), sizes)
-        return pa.array(200.0 * lcs / (sizes + np.array([len(s) for s in left], dtype=np.int64)))
-
-    return ratio(a, b)
-
-
-def _listed_candidates(a: DataFrame, b: DataFrame, threshold: int) -> DataFrame:
-    """Pairs of names up to ``LONGEST_LISTED`` that share a segment at a fitting place."""
-    cuts = a.sparkSession.createDataFrame(_cuts(threshold), "la int, lb int, start int, size int, places array<int>")
-    # A few thousand rows, whatever the tables hold.
-    cuts = F.broadcast(cuts)
-    asked = a.join(cuts, "la").select("a", "la", "lb", "start", "size", F.explode("places").alias("at"))
-    asked = asked.select("a", "la", "lb", "start", F.expr("substring(a, at + 1, size)").alias("piece"))
-    index = b.join(cuts, "lb").select("b", "la", "lb", "start", F.expr("substring(b, start + 1, size)").alias("piece"))
-    return asked.join(index, ["la", "lb", "start", "piece"]).select("a", "b", "la", "lb")
-
-
-def _unlisted_candidates(a: DataFrame, b: DataFrame, threshold: int) -> DataFrame:
-    """Pairs with a longer name that share a segment, wherever it stands within the allowed shift."""
-    longest = F.floor(F.col("lb") * (200 - threshold) / threshold)
-    count = F.floor((100 - threshold) * (F.col("lb") + longest) / 100) + 1
-
-    def start(i: Column) -> Column:
-        return F.floor(i * F.col("lb") / F.col("n")).cast("int")
-
-    cut = F.transform(
-        F.sequence(F.lit(0), (F.col("n") - 1).cast("int")),
-        lambda i: F.struct(F.substring("b", start(i) + 1, start(i + 1) - start(i)).alias("piece"), start(i).alias("at_b")),
-    )
-    index = b.withColumn("n", count).select("b", "lb", F.explode(cut).alias("s")).select("b", "lb", "s.*")
-    # Long names repeat the segment lengths of shorter ones.
-    sizes = sorted({s for n in range(1, 2_000) for s in (n // _segments(n, threshold), -(-n // _segments(n, threshold)))})
-
-    def pieces_of(size: int) -> Column:
-        cuts = F.transform(F.sequence(F.lit(0), F.col("la") - size), lambda i: F.struct(F.substring("a", i + 1, F.lit(size)).alias("piece"), i.alias("at_a")))
-        return F.when(F.col("la") >= size, cuts).otherwise(F.array())
-
-    pieces = F.flatten(F.array(*map(pieces_of, sizes)))
-    asked = a.select("a", "la", F.explode(pieces).alias("s")).select("a", "la", "s.*")
-    budget = F.floor((100 - threshold) * (F.col("la") + F.col("lb")) / 100)
-    shift, longer = F.col("at_a") - F.col("at_b"), F.col("la") - F.col("lb")
-    # What stands before the shared segment differs by the shift at least, what follows by the rest.
-    met = asked.join(index, "piece").where(F.abs(shift) + F.abs(longer - shift) <= budget)
-    return met.where(F.greatest("la", "lb") > LONGEST_LISTED).select("a", "b", "la", "lb")
-
-
-def similar_strings(probes: DataFrame, names: DataFrame, threshold: int) -> DataFrame:
+    for i, name in enumerate(names):
+        best, score = block.best(name, bits[:, i], threshold)
+        if best >= 0:
+            rows.append((probes[i], keys[best], ords[best], score))
+    return pd.DataFrame(rows, columns=["pkey", "best_key", "best_ord", "score"])
+
+
+def similar_strings(probes: DataFrame, names: DataFrame, threshold: float) -> DataFrame:
     """All pairs of distinct non-empty strings ``a`` (of ``probes``) and ``b`` (of ``names``) at or above ``threshold``.
 
     Returns a, b and score.  Both inputs have one string column.
     """
-    if threshold <= LEAST_THRESHOLD:
-        raise ValueError(f"names are only found by segments above a threshold of {LEAST_THRESHOLD}")
-    a = probes.select(F.col(probes.columns[0]).alias("a")).withColumn("la", F.length("a"))
-    b = names.select(F.col(names.columns[0]).alias("b")).withColumn("lb", F.length("b"))
-    # A name is at most this much longer than one it is like.
-    nearly = LONGEST_LISTED * threshold // (200 - threshold)
-    long_a, long_b = a.where(F.col("la") >= nearly), b.where(F.col("lb") >= nearly)
-    met = _listed_candidates(a, b, threshold).unionByName(_unlisted_candidates(long_a, long_b, threshold)).distinct()
-    budget = F.floor((100 - threshold) * (F.col("la") + F.col("lb")) / 100).cast("int")
-    near = met.withColumn("budget", budget).where(F.expr("levenshtein(a, b, budget)") >= 0)
-    return near.select("a", "b", _ratio("a", "b").alias("score")).where(F.col("score") >= threshold)
-
-
-def most_similar_names(probes: DataFrame, candidates: DataFrame, threshold: int) -> DataFrame:
+
+    def pairs(p: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        known, asked = c["b"].tolist(), p["a"].tolist()
+        block, bits = NameBlock(known), bits_of(asked)
+        rows = []
+        for i, name in enumerate(asked):
+            found, scores = block.alike(name, bits[:, i], threshold)
+            rows += [(name, known[j], score) for j, score in zip(found.tolist(), scores.tolist())]
+        return pd.DataFrame(rows, columns=["a", "b", "score"])
+
+    a = probes.select(F.col(probes.columns[0]).alias("a"))
+    b = names.select(F.col(names.columns[0]).alias("b"))
+    return scored_tiles(a, b, "a", "b", pairs, "a string, b string, score double", PROBE_TILE, CANDIDATE_TILE)
+
+
+def similarity_links(names: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect distinct strings exactly as all pairs at or above ``threshold`` would.
+
+    A pair whose ends a block has connected already is left out, so a block of
+    names that are all alike gives one link per name instead of all pairs.
+    """
+
+    def links(p: pd.DataFrame, c: pd.DataFrame) -> pd.DataFrame:
+        known, asked = c["b"].tolist(), p["a"].tolist()
+        block, bits = NameBlock(known), bits_of(asked)
+        above = list(range(len(known) + len(asked)))
+
+        def top(node: int) -> int:
+            while above[node] != node:
+                above[node] = node = above[above[node]]
+            return node
+
+        rows = []
+        for i, name in enumerate(asked, len(known)):
+            for j in block.alike(name, bits[:, i - len(known)], threshold)[0].tolist():
+                if (one := top(i)) != (other := top(j)):
+                    above[one] = other
+                    rows.append((name, known[j]))
+        return pd.DataFrame(rows, columns=["a", "b"])
+
+    name = F.col(names.columns[0])
+    found = scored_tiles(names.select(name.alias("a")), names.select(name.alias("b")), "a", "b", links,
+                         "a string, b string", PROBE_TILE, CANDIDATE_TILE)
+    return found.where("a != b")
+
+
+def most_similar_names(probes: DataFrame, candidates: DataFrame, threshold: float = 0.0) -> DataFrame:
     """The best candidate of each probe that has one at or above ``threshold``, ties to the smallest ``ord``.
 
     ``probes`` has ``pkey``, ``candidates`` has ``ckey`` and ``ord``.  Returns pkey, best_key, best_ord and score.
     """
-    asked = materialize(probes.select("pkey", word_sorted("pkey").alias("a")).where("a != ''"), "sorted-probes")
     known = candidates.where("ckey != ''").groupBy(word_sorted("ckey").alias("b")).agg(F.min(F.struct("ord", "ckey")).alias("first"))
     known = materialize(known, "sorted-names")
+    asked = probes.select("pkey", word_sorted("pkey").alias("a")).where("a != ''")
+    if threshold > 0:
+        # Longer or shorter strings than these are unlike every name; whole texts are mostly longer.
+        span = known.agg(F.min(F.length("b")).alias("shortest"), F.max(F.length("b")).alias("longest")).first()
+        shortest, longest = (span["shortest"] or 0) * threshold, (span["longest"] or 0) * (200 - threshold)
+        asked = asked.where((F.length("a") * (200 - threshold) >= shortest) & (F.length("a") * threshold <= longest))
+    asked = materialize(asked, "sorted-probes")
     # Equal strings score 100 and need no search.
-    equal = asked.join(known, F.col("a") == F.col("b")).select("pkey", "first", F.lit(100.0).alias("score"))
+    equal = asked.join(known, F.col("a") == F.col("b")).select(
+        "pkey", F.col("first.ckey").alias("best_key"), F.col("first.ord").alias("best_ord"), F.lit(100.0).alias("score"))
     others = asked.join(known.select("b"), F.col("a") == F.col("b"), "left_anti")
-    found = similar_strings(others.select("a").distinct(), known.select("b"), threshold).join(known, "b")
-    best = found.groupBy("a").agg(F.min(F.struct((-F.col("score")).alias("down"), "first")).alias("m"))
-    near = others.join(best, "a").select("pkey", "m.first", (-F.col("m.down")).alias("score"))
-    return equal.unionByName(near).select("pkey", F.col("first.ckey").alias("best_key"), F.col("first.ord").alias("best_ord"), "score")
+    # Names with the same words in another order share one search.
+    names = others.select(F.col("a").alias("pkey")).distinct()
+    found = tiled_best(names, known.select("first.ckey", "first.ord"), "pkey", "ckey",
+                       lambda p, c: token_sort_scorer(p, c, threshold), probe_tile=PROBE_TILE, cand_tile=CANDIDATE_TILE)
+    near = others.join(found.withColumnRenamed("pkey", "a"), "a")
+    return equal.unionByName(near.select("pkey", "best_key", "best_ord", "score"))

@@ -245,8 +245,8 @@ def link_from_text(cases: DataFrame, accounts: DataFrame, contacts: DataFrame, t
     for name, idx, id_col in (("account", acc_idx, "AccountId"), ("contact", con_idx, "ContactId")):
         cands = last_wins(idx)
         need = out.where(T.is_blank(id_col) & (F.col("_probe") != F.lit("")))
-        best = Z.threshold_token_sort_best(need.select(F.col("_probe").alias("pkey")).distinct(),
-                                           cands.select("ckey", "ord"), threshold)
+        best = Z.most_similar_names(need.select(F.col("_probe").alias("pkey")).distinct(),
+                                    cands.select("ckey", "ord"), threshold)
         hit = best.join(cands.select(F.col("ckey").alias("best_key"), "cid"), "best_key").select(
             F.col("pkey").alias("_probe"), F.col("cid").alias(f"_{name}_match"))
         out = out.join(hit, "_probe", "left").withColumn(
