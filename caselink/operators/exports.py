@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caselink.functions import text as T
-from caselink.operators.joins import lookup_join
+from caselink.operators.joins import global_rank, lookup_join
 from caselink.operators.similar_names import most_similar_names
 from caselink.sources.tables import VERSION_KEY, materialize
 
@@ -31,7 +31,9 @@ def link_by_name(versions: DataFrame, records: DataFrame, stored: str, key: Colu
     keys = asked.select("pkey").where("pkey is not null").distinct()
     exact = keys.join(known, keys.pkey == known.ckey).select("pkey", "found", F.lit("exact").alias("how"))
     others = keys.join(known, keys.pkey == known.ckey, "left_anti")
-    similar = most_similar_names(others, known.select("ckey", "ord"), threshold)
+    # Rows of text files are ordered by file and position; the search takes one number.
+    ranked = global_rank(known.select("ckey", "ord"), "ord", "place").select("ckey", F.col("place").alias("ord"))
+    similar = most_similar_names(others, ranked, threshold)
     fuzzy = similar.join(known, similar.best_key == known.ckey).select("pkey", "found", F.lit("fuzzy").alias("how"))
     matches = materialize(exact.unionByName(fuzzy), "export-matches")
     linked = lookup_join(asked, matches, "pkey", F.xxhash64(*VERSION_KEY))
