@@ -28,10 +28,11 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caselink.llm.segments import SegmentEncoder, spread
+from caselink.llm.segments import SegmentEncoder, joined
 
 SPACE = "\u2581"
 KNOWN_PAIRS = 250_000
+DECODED_AT_ONCE = 1_000
 
 
 def _each_byte(error: UnicodeDecodeError) -> tuple[str, int]:
@@ -67,8 +68,7 @@ class PieceCodec:
             raise ValueError("the model needs a piece for every byte")
         spaced = {i for piece, i in self.ids.items() if piece.startswith(SPACE)}
         self.is_spaced = np.array([i in spaced for i in range(count)])
-        self.output = np.frombuffer(b"".join(output), np.uint8)
-        self.output_sizes = np.array([len(o) for o in output])
+        self.output = pa.array(output, pa.binary())
         self.border_pairs = self._border_pairs()
         self.segments = SegmentEncoder(self._borders, lambda segments: [self._segment_ids(s.replace(" ", SPACE)) for s in segments])
         self.pieces_backwards = ahocorasick.Automaton()
@@ -164,13 +164,17 @@ class PieceCodec:
 
     def decode(self, tokens: pa.ListArray) -> pa.Array:
         """Text of each token sequence; bytes that form no character become U+FFFD."""
-        ids = tokens.flatten().to_numpy()
+        parts = [self._decode(tokens.slice(i, DECODED_AT_ONCE)) for i in range(0, len(tokens), DECODED_AT_ONCE)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
+
+    def _decode(self, tokens: pa.ListArray) -> pa.Array:
+        ids = tokens.flatten()
         lengths = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy()
         rows = np.concatenate([[0], np.cumsum(lengths)])
-        data, sizes = spread(self.output, self.output_sizes, ids)
-        places = np.concatenate([[0], np.cumsum(sizes)])[rows]
+        data, ends = joined(self.output, ids)
+        ids, places = ids.to_numpy(), ends[rows]
         # The encoder put a space before each text.
-        shown = np.append(np.flatnonzero(sizes), len(ids))
+        shown = np.append(np.flatnonzero(np.diff(ends)), len(ids))
         first = shown[np.searchsorted(shown, rows[:-1])]
         dropped = np.append(self.is_spaced[ids], False)[first] & (first < rows[1:])
         kept = np.ones(len(data), bool)

@@ -6,7 +6,9 @@ import os
 from collections.abc import Callable
 from hashlib import sha256
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from caselink.llm.near_duplicates import near_duplicate_groups
 from caselink.llm.neighbours import nearest_neighbours
 from caselink.llm.pieces import encode_and_decode_pieces, read_model
 from caselink.llm.secret_scan import BASE_RULES, find_secrets, spans_text
+from caselink.llm.segments import joined
 from caselink.llm.signature_join import similar_document_groups
 from caselink.llm.token_store import read_token_shards, write_token_shards
 from caselink.llm.toxicity import learn_toxicity, toxicity_score
@@ -54,10 +57,15 @@ def _token_digests(tokens: Column) -> Column:
     @F.arrow_udf("struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>")
     def digests(rows: pa.Array) -> pa.Array:
         found = []
-        for ids, decoded in zip(rows.field("ids"), rows.field("decoded")):
-            numbers = ids.values.to_numpy().tolist()
-            texts = (",".join(map(str, numbers)), decoded.as_py())
-            found.append((len(numbers), *(sha256(t.encode()).hexdigest() for t in texts)))
+        top = pc.max(rows.field("ids").flatten()).as_py() or 0
+        decimals = pa.array([b"%d," % i for i in range(top + 1)], pa.binary())
+        for start in range(0, len(rows), 1000):
+            ids, decoded = (rows.slice(start, 1000).field(name) for name in ("ids", "decoded"))
+            listed, ends = joined(decimals, ids.flatten())
+            places = np.concatenate([[0], np.cumsum(pc.list_value_length(ids).to_numpy())])
+            for first, last, text in zip(places[:-1], places[1:], decoded):
+                numbers = listed[ends[first] : max(ends[last] - 1, ends[first])]  # without the last comma
+                found.append((int(last - first), sha256(numbers).hexdigest(), sha256(text.as_buffer()).hexdigest()))
         return pa.array([dict(zip(kind.names, row)) for row in found], kind)
 
     return digests(tokens)

@@ -9,7 +9,7 @@ columns.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -18,8 +18,8 @@ import pyarrow.compute as pc
 
 MEMO_BYTES = 48 << 20
 ENTRY_BYTES = 300
-TEXTS_AT_ONCE = 1_500
-SEGMENTS_AT_ONCE = 1 << 18
+TEXT_BYTES_AT_ONCE = 24 << 20
+BORDER_BYTES_AT_ONCE = 1 << 20
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -32,16 +32,21 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[places[0] : places[-1]], places - places[0]
 
 
-def spread(values: np.ndarray, sizes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join the value runs that ``rows`` names; ``sizes`` are the lengths of all runs.
+def whole_texts(places: np.ndarray, size: int) -> Iterator[tuple[int, int]]:
+    """Runs of rows of about ``size`` bytes at most, with one row at least; ``places`` are the offsets of the rows."""
+    first = 0
+    while first < len(places) - 1:
+        last = max(int(np.searchsorted(places, int(places[first]) + size, side="right")) - 1, first + 1)
+        yield first, last
+        first = last
 
-    Also returns the length of each joined run.
-    """
-    lengths = sizes[rows]
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    shift = (np.cumsum(sizes) - sizes)[rows] - (ends - lengths)
-    return values[np.repeat(shift, lengths) + np.arange(total)], lengths
+
+def joined(values: pa.BinaryArray, rows: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of the values that ``rows`` names, one after another, and the places where they begin and end."""
+    found = values.take(rows)
+    _, offsets, data = found.buffers()
+    places = np.frombuffer(offsets, np.int32)[: len(found) + 1] if len(found) else np.zeros(1, np.int32)
+    return np.frombuffer(data, np.uint8)[: places[-1]] if places[-1] else np.zeros(0, np.uint8), places
 
 
 class SegmentEncoder:
@@ -71,29 +76,25 @@ class SegmentEncoder:
 
     def tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the offsets of each text's ids."""
-        if len(texts) <= TEXTS_AT_ONCE:
-            return self._some_tokens(texts)
-        parts = [self._some_tokens(texts.slice(i, TEXTS_AT_ONCE)) for i in range(0, len(texts), TEXTS_AT_ONCE)]
-        starts = np.cumsum([0, *(len(ids) for ids, _ in parts)])
-        offsets = [places[:-1] + start for (_, places), start in zip(parts, starts)]
-        return np.concatenate([ids for ids, _ in parts]), np.concatenate([*offsets, starts[-1:]])
-
-    def _some_tokens(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, places = text_bytes(texts)
+        ids, offsets = [np.zeros(0, "<u4")], [np.zeros(1, np.int64)]
+        for first, last in whole_texts(places, TEXT_BYTES_AT_ONCE):
+            found, ends = self._some_tokens(data[places[first] : places[last]], places[first : last + 1] - places[first])
+            ids.append(found)
+            offsets.append(offsets[-1][-1] + ends[1:])
+        return np.concatenate(ids), np.concatenate(offsets)
+
+    def _some_tokens(self, data: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(data):
             return np.zeros(0, "<u4"), np.zeros(len(places), np.int64)
-        cut = self.borders(data)
+        cut = np.zeros(len(data), bool)
+        for first, last in whole_texts(places, BORDER_BYTES_AT_ONCE):
+            part = slice(places[first], places[last])
+            cut[part] = self.borders(data[part])
         cut[places[places < len(data)]] = True
         starts = np.flatnonzero(cut).astype(np.int32)
         limits = np.append(starts, np.int32(len(data)))
-        ids, lengths = [], []
-        for first in range(0, len(starts), SEGMENTS_AT_ONCE):
-            own = limits[first : first + SEGMENTS_AT_ONCE + 1]
-            segments = pa.StringArray.from_buffers(len(own) - 1, pa.py_buffer(own), pa.py_buffer(data)).dictionary_encode()
-            packed = self._packed(segments.dictionary.to_pylist())
-            sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
-            found, length = spread(np.frombuffer(b"".join(packed), "<u4"), sizes, segments.indices.to_numpy())
-            ids.append(found)
-            lengths.append(length)
-        ends = np.concatenate([[0], np.cumsum(np.concatenate(lengths))])
-        return np.concatenate(ids), ends[np.searchsorted(starts, places)]
+        segments = pa.StringArray.from_buffers(len(starts), pa.py_buffer(limits), pa.py_buffer(data)).dictionary_encode()
+        packed = pa.array(self._packed(segments.dictionary.to_pylist()), pa.binary())
+        ids, ends = joined(packed, segments.indices)
+        return ids.view("<u4"), ends[np.searchsorted(limits, places)].astype(np.int64) // 4
