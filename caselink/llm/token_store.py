@@ -212,16 +212,14 @@ def write_token_shards(
         packed: list[bytes] = []
         size = 0
         for batch in batches:
-            for start in range(0, len(batch), 3000):
-                part = batch.slice(start, 3000)
-                tokens, places = encoder.tokens(part.column(1))
-                for doc_id, first, last in zip(part.column(0).to_pylist(), places[:-1], places[1:]):
-                    ids.append(doc_id)
-                    packed.append(tokens[first:last].tobytes() + end)
-                    size += int(last - first) + 1
-                    if size >= shard_tokens:
-                        yield _shard_row(shard, ids, packed)
-                        shard, ids, packed, size = shard + 1, [], [], 0
+            tokens, places = encoder.tokens(batch.column(1))
+            for doc_id, first, last in zip(batch.column(0).to_pylist(), places[:-1], places[1:]):
+                ids.append(doc_id)
+                packed.append(tokens[first:last].tobytes() + end)
+                size += int(last - first) + 1
+                if size >= shard_tokens:
+                    yield _shard_row(shard, ids, packed)
+                    shard, ids, packed, size = shard + 1, [], [], 0
         if ids:
             yield _shard_row(shard, ids, packed)
 
