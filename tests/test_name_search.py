@@ -41,3 +41,18 @@ def test_whole_texts_are_not_compared_with_short_names(spark):
     names = spark.createDataFrame([("acme river", 0), ("blue star", 1)], "ckey string, ord bigint")
     found = most_similar_names(texts, names, 85).collect()
     assert [(r.pkey, r.best_key) for r in found] == [("acme rivr", "acme river")]
+
+
+def test_long_texts_unlike_every_name_are_not_compared_with_them(monkeypatch):
+    rng = random.Random(5)
+    # Made-up long names and texts of other letters.
+    names = ["".join(rng.choices("abcdefgh ", k=240)) for _ in range(50)]
+    texts = ["".join(rng.choices("opqrstuv ", k=230)) for _ in range(20)]
+    compared = []
+    lcs = NameBlock._lcs
+    monkeypatch.setattr(NameBlock, "_lcs", lambda self, probe, rows: compared.append(len(rows)) or lcs(self, probe, rows))
+    block, bits = NameBlock(names), bits_of(texts)
+    assert [block.best(t, bits[:, i], 85.0)[0] for i, t in enumerate(texts)] == [-1] * 20
+    assert sum(compared) == 0
+    near = names[7][:100] + names[7][110:]
+    assert block.best(near, bits_of([near])[:, 0], 85.0) == (7, 200.0 * 230 / 470)
