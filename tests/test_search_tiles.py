@@ -5,7 +5,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import functions as F
 
-from caselink.operators import semantic
+from caselink.operators import fuzzy, semantic
 from caselink.operators.matching import scored_tiles
 
 
@@ -22,6 +22,13 @@ def test_vectors_meet_thousands_of_candidates_in_one_task(spark, monkeypatch):
     assert {r.best_key for r in semantic.nearest(probes, cands).collect()} == {"9000"}
 
 
+def test_texts_meet_thousands_of_names_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy, "partial_token_scorer", lambda p, c: candidates_seen(p, c))
+    probes = spark.range(100).select(F.col("id").cast("string").alias("pkey"))
+    cands = spark.range(9000).select(F.col("id").cast("string").alias("ckey"), F.col("id").alias("ord"))
+    assert {r.best_key for r in fuzzy.partial_token_best(probes, cands).collect()} == {"9000"}
+
+
 def test_many_groups_are_not_cut_into_small_tiles(spark):
     rows = spark.range(40 * 640).select(F.col("id").cast("string").alias("pkey"), (F.col("id") % 40).alias("bucket"))
     cands = spark.range(40).select(F.col("id").cast("string").alias("ckey"), F.col("id").alias("bucket"))

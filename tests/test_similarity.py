@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
+import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from caselink.functions import similarity as S
+from caselink.operators import fuzzy
+from caselink.operators.fuzzy import _Contained
 
 text = st.text(alphabet="abcde xyz", max_size=150)
 
@@ -65,3 +70,25 @@ def test_partial_ratio_longer(probe, others):
     got = S.partial_ratio_longer(probe, others)
     want = [S.partial_ratio_reference(probe, o) for o in others]
     assert np.allclose(got, want)
+
+
+def test_contained_strings_are_found_in_order_by_either_way():
+    rng = random.Random(9)
+    known = ["".join(rng.choices("abc", k=rng.randint(2, 12))) for _ in range(400)]
+    contained = _Contained(known)
+    for size in (1, 3, 8, 20, 90):
+        text = "".join(rng.choices("abcd", k=size))
+        for limit in (0, 5, 60, 400):
+            expected = next((i for i in range(limit) if text in known[i] or known[i] in text), limit)
+            assert contained.first(text, limit) == expected
+
+
+def test_texts_that_hold_a_name_inside_a_word_need_no_scoring(monkeypatch):
+    def never(*_):
+        raise AssertionError("scored character by character")
+
+    monkeypatch.setattr(fuzzy, "_best_without_shared_word", never)
+    text = "somewhere in the northriverside office the printer went out of order again"
+    keys = pd.DataFrame({"ckey": ["blue star", "river", "north"], "ord": [0, 1, 2]})
+    found = fuzzy.partial_token_scorer(pd.DataFrame({"pkey": [text]}), keys)
+    assert found[["best_key", "score"]].values.tolist() == [["river", 100.0]]
