@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import codecs
 from functools import lru_cache
+from typing import Iterator
 
 import ahocorasick
 import numpy as np
@@ -155,6 +156,12 @@ class PieceCodec:
     def _segment_ids(self, segment: str) -> bytes:
         return b"".join([self.packed.get(token) or self._packed_bytes(token) for token in self.tokenize(segment)])
 
+    def forget(self) -> None:
+        """Free what was remembered of the texts; a worker keeps the codec while it runs other tasks."""
+        self.segments.forget()
+        self.apart.clear()
+        pa.default_memory_pool().release_unused()
+
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """Token ids of each text; a null text has none."""
         texts = pc.fill_null(texts, "")
@@ -203,8 +210,13 @@ def encode_pieces(text: Column | str, model: bytes) -> Column:
     """Token ids (array<int>) of a text column, without begin and end ids."""
 
     @F.arrow_udf("array<int>")
-    def encode(texts: pa.Array) -> pa.Array:
-        return _codec(model).encode(texts)
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(model)
+        try:
+            for texts in batches:
+                yield codec.encode(texts)
+        finally:
+            codec.forget()
 
     return encode(text)
 

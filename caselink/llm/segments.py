@@ -60,6 +60,10 @@ class SegmentEncoder:
         self, borders: Callable[[np.ndarray], np.ndarray], encode: Callable[[list[str]], list[bytes]], memo_bytes: int = MEMO_BYTES
     ) -> None:
         self.borders, self.encode, self.most_bytes = borders, encode, memo_bytes
+        self.forget()
+
+    def forget(self) -> None:
+        """Drop all known segments."""
         self.memo: dict[str, bytes] = {}
         self.memo_bytes = 0
 

@@ -7,8 +7,10 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from caselink.llm.pieces import PieceCodec, read_model
+from caselink.llm import pieces
+from caselink.llm.pieces import PieceCodec, encode_pieces, read_model
 from caselink.llm.segments import SegmentEncoder
 
 
@@ -40,3 +42,17 @@ def test_a_segment_is_encoded_once_in_a_batch():
     assert sorted(asked) == sorted({"one", *(f" word{i}" for i in range(7))})
     assert ids.tolist() == [3, 6] * 9000
     assert np.diff(places).tolist() == [0, 0] + [2] * 9000
+
+
+def test_a_worker_keeps_no_segments_after_encoding(spark):
+    model = read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    texts = spark.createDataFrame([("river stone cloud lamp",)] * 8, "text string")
+    assert {tuple(r.ids) for r in texts.select(encode_pieces("text", model).alias("ids")).collect()} == {
+        tuple(PieceCodec(model).encode(pa.array(["river stone cloud lamp"])).to_pylist()[0])}
+
+    @F.arrow_udf("int")
+    def remembered(column: pa.Array) -> pa.Array:
+        codec = pieces._codec(model)
+        return pa.array([len(codec.segments.memo) + len(codec.apart)] * len(column), pa.int32())
+
+    assert {r.n for r in texts.select(remembered("text").alias("n")).collect()} == {0}
