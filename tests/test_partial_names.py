@@ -37,3 +37,18 @@ def test_names_below_the_threshold_yield_no_row():
     for threshold in (0.0, 70.0, 90.0):
         found = partial_token_scorer(p, c, threshold)
         assert dict(zip(found["pkey"], found["score"])) == {k: v for k, v in best.items() if v >= threshold}
+
+
+@pytest.mark.parametrize("threshold", [0.0, 50.0])
+def test_long_texts_are_compared_window_by_window(threshold):
+    rng = random.Random(3)
+    keys = ["".join(rng.choices("abcdefgh", k=size)) for size in (1, 2, 6, 9, 9, 14, 20, 33, 34, 50, 120) for _ in range(3)]
+    texts = ["".join(rng.choices("cdefghxyz", k=size)) for size in (65, 66, 97, 130, 200) for _ in range(2)]
+    p, c = pd.DataFrame({"pkey": texts}), pd.DataFrame({"ckey": keys, "ord": range(len(keys))})
+    found = partial_token_scorer(p, c, threshold)
+    expected = []
+    for text in texts:
+        scores = [partial_ratio_reference(text, key) for key in keys]
+        if max(scores) >= threshold:
+            expected.append((text, keys[scores.index(max(scores))], max(scores)))
+    assert list(zip(found["pkey"], found["best_key"], found["score"])) == expected

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -38,3 +39,31 @@ def test_many_groups_are_not_cut_into_small_tiles(spark):
 
     tiles = scored_tiles(rows, cands, "pkey", "ckey", size, "n long, bucket long", group="bucket").collect()
     assert [r.n for r in tiles] == [640] * 40
+
+
+def test_only_promising_blocks_of_vectors_are_multiplied_in_double_precision(monkeypatch):
+    rng = np.random.default_rng(4)
+    monkeypatch.setattr(semantic, "CANDIDATES_AT_ONCE", 10)
+    known, asked = rng.standard_normal((95, 6)), rng.standard_normal((40, 6))
+    asked[3], known[60] = 0, known[20]
+    asked[7] = known[20]
+    c = pd.DataFrame({"ckey": [f"{i:02d}" for i in range(95)], "ord": range(95), "vec": list(known)})
+    p = pd.DataFrame({"pkey": [f"{i:02d}" for i in range(40)], "vec": list(asked)})
+    multiplied = []
+
+    class Counted(np.ndarray):
+        def __array_ufunc__(self, ufunc, method, *inputs, **kwargs):
+            plain = [np.asarray(i) for i in inputs]
+            if ufunc is np.matmul and plain[0].dtype == np.float64:
+                multiplied.append(plain[0].shape[0] * plain[1].shape[1])
+            out = getattr(ufunc, method)(*plain, **kwargs)
+            return out.view(Counted) if isinstance(out, np.ndarray) else out
+
+    unit = semantic._unit
+    monkeypatch.setattr(semantic, "_unit", lambda m: unit(m).view(Counted))
+    found = semantic.cosine_scorer(p, c)
+    cosines = semantic.cosine_matrix(asked, known)
+    assert found["best_ord"].tolist() == cosines.argmax(axis=1).tolist()
+    assert np.allclose(found["score"], cosines.max(axis=1))
+    # The vector of zeros ties with every block; the others need one or two of ten.
+    assert 0 < sum(multiplied) < 40 * 95 / 4
