@@ -19,7 +19,11 @@ from caselink.functions.similarity import WORD, lcs_rows
 CLASSES = 32
 COUNTED = 128
 FEW_ROWS = 256
-FIRST_VISIT = 64
+FIRST_VISIT, FEW_VISITS = 64, 16
+#: A first find below this score is worth a second look.
+FAIR = 80.0
+#: Names asked for together, and pairs of names compared together.
+TOGETHER, PAIRS = 64, 1 << 15
 
 
 class NameBlock:
@@ -44,6 +48,7 @@ class NameBlock:
         self.sizes, first = np.unique(self.lengths, return_index=True)
         self.borders = np.append(first, len(strings))
         self.buffers = [np.empty(len(strings), dtype=t) for t in (np.uint64, np.uint8)]
+        self.marks = np.empty(len(strings), dtype=bool)
 
     def _places(self, probe: str) -> np.ndarray:
         """For each character number a bit for every place of the probe that holds this character."""
@@ -64,16 +69,45 @@ class NameBlock:
         if len(probe) > WORD:
             zeros = np.zeros(len(rows), dtype=np.int64)
             return lcs_rows([probe], zeros, [self.strings[i] for i in rows], np.arange(len(rows)), zeros, self.lengths[rows])
-        table = self._places(probe)
         full = np.uint64((1 << len(probe)) - 1)
         v = np.full(len(rows), full)
+        self._match(v, rows, self._places(probe), np.broadcast_to(0, len(rows)))
+        return len(probe) - np.bitwise_count(v & full).astype(np.int64)
+
+    def _match(self, v: np.ndarray, rows: np.ndarray, places: np.ndarray, tables: np.ndarray) -> None:
+        """Clear a bit of ``v`` for each character that a probe shares in order with the string at its row.
+
+        Strings come by ascending length; ``tables`` says where in ``places`` the characters of each probe begin.
+        """
         at, lengths = self.starts[rows], self.lengths[rows]
         ended = np.searchsorted(lengths, np.arange(int(lengths[-1]) if len(rows) else 0), side="right")
         for place, first in enumerate(ended.tolist()):
             rest = v[first:]
-            met = rest & table[self.codes[at[first:] + place]]
+            met = rest & places[self.codes[at[first:] + place] + tables[first:]]
             v[first:] = (rest + met) | (rest ^ met)
-        return len(probe) - np.bitwise_count(v & full).astype(np.int64)
+
+    def _all_places(self, probes: list[str], sizes: np.ndarray) -> np.ndarray:
+        """``_places`` of each short probe, one after another."""
+        points = _code_points("".join(probes))
+        numbers = np.where(points < len(self.numbers), self.numbers[np.minimum(points, len(self.numbers) - 1)], 0)
+        place = np.arange(len(points)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        tables = np.zeros((len(probes), int(self.numbers[-1]) + 1), dtype=np.uint64)
+        np.bitwise_or.at(tables, (np.repeat(np.arange(len(probes)), sizes), numbers), np.uint64(1) << place.astype(np.uint64))
+        tables[:, 0] = 0
+        return tables.ravel()
+
+    def _lcs_of_pairs(self, places: np.ndarray, sizes: np.ndarray, asked: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """Longest common subsequence of the short probe ``asked[i]`` and the string at ``rows[i]``."""
+        full = np.array([(1 << size) - 1 for size in sizes.tolist()], dtype=np.uint64)
+        lcs = np.empty(len(rows), dtype=np.int64)
+        by_length = np.argsort(rows, kind="stable")
+        for low in range(0, len(rows), PAIRS):
+            pairs = by_length[low : low + PAIRS]
+            own = full[asked[pairs]]
+            v = own.copy()
+            self._match(v, rows[pairs], places, asked[pairs] * (len(places) // len(sizes)))
+            lcs[pairs] = np.bitwise_count(own & ~v)
+        return lcs
 
     @cached_property
     def _counted(self) -> tuple[int, np.ndarray]:
@@ -96,6 +130,20 @@ class NameBlock:
         fits = np.flatnonzero(np.abs(self.sizes[first:last] - size) <= allowed[first:last])
         return (first + int(fits[0]), first + int(fits[-1]) + 1) if len(fits) else (first, first)
 
+    @cached_property
+    def _neighbours(self) -> np.ndarray:
+        return neighbour_bits(self.strings)
+
+    def _likely(self, bits: np.ndarray, neighbours: np.uint64, low: int, high: int) -> np.ndarray:
+        """A few of the rows ``low`` to ``high`` that have most characters and neighbouring characters in common with a probe."""
+        differing, unlike = (buffer[low:high] for buffer in self.buffers)
+        np.bitwise_count(np.bitwise_xor(self._neighbours[low:high], neighbours, out=differing), out=unlike)
+        rows = np.flatnonzero(np.less_equal(unlike, unlike.min() + 3, out=self.marks[: high - low]))
+        unlike, rows = unlike[rows], low + rows
+        for own, known in zip(bits, self.bits):
+            unlike += np.bitwise_count(known[rows] ^ own)
+        return rows[np.argpartition(unlike, FEW_VISITS)[:FEW_VISITS]] if len(rows) > FEW_VISITS else rows
+
     def _least_edits(self, bits: np.ndarray, low: int, high: int) -> np.ndarray:
         """Edits that the rows ``low`` to ``high`` need at least, by their first word; valid until the next call."""
         differing, least = (buffer[low:high] for buffer in self.buffers)
@@ -103,8 +151,11 @@ class NameBlock:
 
     def _within(self, least: np.ndarray, allowed: np.ndarray, first: int, last: int) -> np.ndarray:
         """Which of the rows of the lengths ``first`` to ``last`` need no more than the allowed edits."""
-        limits = np.minimum(allowed[first:last], 255).astype(np.uint8)
-        return np.flatnonzero(least <= np.repeat(limits, np.diff(self.borders[first : last + 1])))
+        near = self.marks[: len(least)]
+        borders = (self.borders[first : last + 1] - self.borders[first]).tolist()
+        for low, high, limit in zip(borders, borders[1:], np.minimum(allowed[first:last], 255).astype(np.uint8)):
+            np.less_equal(least[low:high], limit, out=near[low:high])
+        return np.flatnonzero(near)
 
     def alike(self, probe: str, bits: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
         """Positions and scores of all strings that reach the threshold."""
@@ -173,6 +224,83 @@ class NameBlock:
                 many *= 8
         return position, score
 
+    def best_of(self, probes: list[str], bits: np.ndarray, threshold: float = 0.0) -> tuple[np.ndarray, np.ndarray]:
+        """``best`` of many probes, given their ``bits_of``; short ones are compared together."""
+        positions, scores = np.full(len(probes), -1, dtype=np.int64), np.zeros(len(probes))
+        short = [i for i, p in enumerate(probes) if len(p) <= WORD]
+        for low in range(0, len(short), TOGETHER):
+            part = short[low : low + TOGETHER]
+            positions[part], scores[part] = self._best_together([probes[i] for i in part], bits[:, part], threshold)
+        for i, probe in enumerate(probes):
+            if len(probe) > WORD:
+                positions[i], scores[i] = self.best(probe, bits[:, i], threshold)
+        return positions, scores
+
+    def _best_together(self, probes: list[str], bits: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        positions, scores = np.full(len(probes), -1, dtype=np.int64), np.zeros(len(probes))
+        edits, totals = np.ones(len(probes), dtype=np.int64), np.ones(len(probes), dtype=np.int64)
+        sizes = np.array([len(p) for p in probes])
+        places, neighbours = self._all_places(probes, sizes), neighbour_bits(probes)
+
+        def visit(chosen: dict[int, np.ndarray]) -> None:
+            asked, rows = np.repeat(list(chosen), [len(r) for r in chosen.values()]), np.concatenate(list(chosen.values()))
+            sums = self.lengths[rows] + sizes[asked]
+            lcs = self._lcs_of_pairs(places, sizes, asked, rows)
+            reached, found = _score(lcs, sums), self.order[rows]
+            ranked = np.lexsort((found, -reached, asked))
+            top = ranked[np.unique(asked[ranked], return_index=True)[1]]
+            own = asked[top]
+            nearer = (positions[own] < 0) | (reached[top] > scores[own]) | ((reached[top] == scores[own]) & (found[top] < positions[own]))
+            top = top[nearer & (reached[top] >= threshold)]
+            own = asked[top]
+            positions[own], scores[own] = found[top], reached[top]
+            edits[own], totals[own] = sums[top] - 2 * lcs[top], np.maximum(sums[top], 1)
+
+        # A good string rules out most others: it is looked for among those of about the same length, then among all.
+        # A high threshold does so by itself.
+        for reach in (2, WORD) if threshold < FAIR else ():
+            chosen = {}
+            for i in np.flatnonzero(scores < FAIR).tolist():
+                low, high = self.borders[np.searchsorted(self.sizes, [sizes[i] - reach, sizes[i] + reach + 1])]
+                if low < high:
+                    chosen[i] = self._likely(bits[:, i], neighbours[i], low, high)
+            if chosen:
+                visit(chosen)
+        rest = {}
+        for i, size in enumerate(sizes.tolist()):
+            allowed = _allowed(self.sizes + size, threshold)
+            if positions[i] >= 0:
+                allowed = np.minimum(allowed, edits[i] * (self.sizes + size) // totals[i])
+            first, last = self._reach(size, allowed)
+            low = self.borders[first]
+            least = self._least_edits(bits[:, i], low, self.borders[last])
+            rows = self._within(least, allowed, first, last)
+            least, rows = least[rows], low + rows
+            least += np.bitwise_count(self.bits[1, rows] ^ bits[1, i])
+            limits = np.repeat(np.minimum(allowed, 255).astype(np.uint8), np.diff(np.searchsorted(rows, self.borders)))
+            live = least <= limits
+            rest[i] = rows[live].astype(np.int32), least[live]
+        many = FIRST_VISIT
+        while rest:
+            chosen, left = {}, {}
+            for i, (rows, least) in rest.items():
+                sums = self.lengths[rows] + sizes[i]
+                if positions[i] >= 0:
+                    spare = edits[i] * sums - least * totals[i]
+                    live = (spare > 0) | ((spare == 0) & (self.order[rows] < positions[i]))
+                    rows, least, sums = rows[live], least[live], sums[live]
+                if len(rows) > 2 * many:
+                    first = np.zeros(len(rows), dtype=bool)
+                    first[np.argpartition(least / sums, many)[:many]] = True
+                    left[i] = rows[~first], least[~first]
+                    rows = rows[first]
+                if len(rows):
+                    chosen[i] = rows
+            if chosen:
+                visit(chosen)
+            rest, many = left, many * 8
+        return positions, scores
+
 
 def _code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), dtype=np.uint32)
@@ -202,6 +330,19 @@ def bits_of(strings: list[str]) -> np.ndarray:
     return count_bits(_code_points("".join(strings)), np.array([len(s) for s in strings], dtype=np.int64))
 
 
+def neighbour_bits(strings: list[str]) -> np.ndarray:
+    """A word per string with a bit for the class of each two neighbouring characters."""
+    bits = np.zeros(len(strings), dtype=np.uint64)
+    for low in range(0, len(strings), 1 << 14):
+        part = strings[low : low + (1 << 14)]
+        points = _code_points("".join(part))
+        owners = np.repeat(np.arange(low, low + len(part)), [len(s) for s in part])
+        inside = owners[1:] == owners[:-1]
+        classes = (points[:-1] * 37 + points[1:] * 11)[inside] % WORD
+        np.bitwise_or.at(bits, owners[1:][inside], np.uint64(1) << classes.astype(np.uint64))
+    return bits
+
+
 def char_counts(text: str) -> np.ndarray:
     """How often the characters of each class occur, up to 255."""
     return np.minimum(np.bincount(_code_points(text) % COUNTED, minlength=COUNTED), 255).astype(np.uint8)

@@ -37,12 +37,8 @@ def token_sort_scorer(p: pd.DataFrame, c: pd.DataFrame, threshold: float = 0.0)
     block = NameBlock([token_sort_string(k) for k in keys])
     probes = p["pkey"].tolist()
     names = [token_sort_string(k) for k in probes]
-    bits = bits_of(names)
-    rows = []
-    for i, name in enumerate(names):
-        best, score = block.best(name, bits[:, i], threshold)
-        if best >= 0:
-            rows.append((probes[i], keys[best], ords[best], score))
+    found, scores = block.best_of(names, bits_of(names), threshold)
+    rows = [(probe, keys[best], ords[best], score) for probe, best, score in zip(probes, found.tolist(), scores.tolist()) if best >= 0]
     return pd.DataFrame(rows, columns=["pkey", "best_key", "best_ord", "score"])
 
 

@@ -29,6 +29,35 @@ def test_a_block_finds_what_a_full_comparison_finds(threshold):
         assert dict(zip(found.tolist(), near.tolist())) == {j: s for j, s in enumerate(scores) if s >= threshold}
 
 
+@pytest.mark.parametrize("threshold", [0, 40, 85])
+def test_names_asked_for_together_find_what_each_finds_alone(threshold):
+    rng = random.Random(threshold)
+
+    def name(size):
+        return "".join(rng.choices("abcde é", k=size))
+
+    known = [name(rng.choice([0, 1, 3, 5, 8, 9, 12, 30, 64, 70])) for _ in range(250)]
+    asked = [name(rng.choice([0, 1, 4, 7, 9, 11, 33, 64, 66])) for _ in range(40)] + ["xyz", known[5], "\U0001f600"]
+    positions, found = NameBlock(known).best_of(asked, bits_of(asked), threshold)
+    for probe, position, score in zip(asked, positions.tolist(), found.tolist()):
+        scores = [ratio_reference(probe, k) for k in known]
+        top = max(scores)
+        assert (position, score) == ((scores.index(top), top) if top >= threshold else (-1, 0.0))
+
+
+def test_few_of_many_names_are_compared_character_by_character(monkeypatch):
+    rng = random.Random(8)
+    parts = ["ber", "cam", "dri", "fen", "gol", "hal", "ixo", "kam", "lor", "mar", "nos", "pel", "ras", "sta", "tor", "ven"]
+    known = sorted({" ".join("".join(rng.choices(parts, k=3)) for _ in range(2)) for _ in range(20_000)})
+    asked = [k[:4] + "z" + k[5:] for k in known[::100]]
+    compared = []
+    match = NameBlock._match
+    monkeypatch.setattr(NameBlock, "_match", lambda self, v, rows, *rest: compared.append(len(rows)) or match(self, v, rows, *rest))
+    positions, scores = NameBlock(known).best_of(asked, bits_of(asked))
+    assert scores.min() >= 200 * 18 / 38
+    assert sum(compared) < 200 * len(asked)
+
+
 def test_names_that_are_all_alike_give_one_link_each(spark):
     names = [(f"northern river company {n:02d}",) for n in range(60)]
     links = similarity_links(spark.createDataFrame(names, "name string"), 85)
