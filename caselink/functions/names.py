@@ -10,6 +10,7 @@ compared character by character.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
@@ -157,10 +158,10 @@ class NameBlock:
             np.less_equal(least[low:high], limit, out=near[low:high])
         return np.flatnonzero(near)
 
-    def alike(self, probe: str, bits: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """Positions and scores of all strings that reach the threshold."""
+    def _maybe_alike(self, probe: str, bits: np.ndarray, threshold: float, shortest: int = 0) -> np.ndarray:
+        """Rows of the strings that their characters allow to reach the threshold."""
         allowed = _allowed(self.sizes + len(probe), threshold)
-        first, last = self._reach(len(probe), allowed)
+        first, last = self._reach(len(probe), allowed, int(np.searchsorted(self.sizes, shortest)))
         low, high = self.borders[first], self.borders[last]
         least = self._least_edits(bits, low, high)
         rows = self._within(least, allowed, first, last)
@@ -168,10 +169,36 @@ class NameBlock:
         rows = rows[least <= _allowed(self.lengths[rows] + len(probe), threshold)]
         if len(probe) > WORD and len(rows):
             rows = rows[self._least_by_counts(probe, rows) <= _allowed(self.lengths[rows] + len(probe), threshold)]
+        return rows
+
+    def alike(self, probe: str, bits: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+        """Positions and scores of all strings that reach the threshold."""
+        rows = self._maybe_alike(probe, bits, threshold)
         scores = _score(self._lcs(probe, rows), self.lengths[rows] + len(probe))
         near = scores >= threshold
         return self.order[rows[near]], scores[near]
 
+    def no_shorter_alike(self, probes: list[str], bits: np.ndarray, threshold: float) -> Iterator[np.ndarray]:
+        """For each probe the positions of the strings of its length or more that reach the threshold."""
+        waiting: list[np.ndarray] = []
+        start = pairs = 0
+        for i, probe in enumerate(probes):
+            waiting.append(self._maybe_alike(probe, bits[:, i], threshold, len(probe)))
+            pairs += len(waiting[-1])
+            if len(waiting) < TOGETHER and pairs < PAIRS and i + 1 < len(probes):
+                continue
+            asked = probes[start : i + 1]
+            short = [j for j, p in enumerate(asked) if len(p) <= WORD]
+            common = {j: self._lcs(p, waiting[j]) for j, p in enumerate(asked) if len(p) > WORD}
+            if short:
+                sizes, counts = np.array([len(asked[j]) for j in short]), [len(waiting[j]) for j in short]
+                lcs = self._lcs_of_pairs(self._all_places([asked[j] for j in short], sizes), sizes,
+                                         np.repeat(np.arange(len(short)), counts), np.concatenate([waiting[j] for j in short]))
+                common |= zip(short, np.split(lcs, np.cumsum(counts)[:-1]))
+            for j, rows in enumerate(waiting):
+                yield self.order[rows[_score(common[j], self.lengths[rows] + len(asked[j])) >= threshold]]
+            waiting, start, pairs = [], i + 1, 0
+
     def best(self, probe: str, bits: np.ndarray, threshold: float = 0.0) -> tuple[int, float]:
         """Position and score of the most similar string, or -1 if none reaches the threshold."""
         size = len(probe)
@@ -282,7 +309,7 @@ class NameBlock:
             rest[i] = rows[live].astype(np.int32), least[live]
         many = FIRST_VISIT
         while rest:
-            chosen, left = {}, {}
+            chosen, left, pairs = {}, {}, 0
             for i, (rows, least) in rest.items():
                 sums = self.lengths[rows] + sizes[i]
                 if positions[i] >= 0:
@@ -296,6 +323,10 @@ class NameBlock:
                     rows = rows[first]
                 if len(rows):
                     chosen[i] = rows
+                    pairs += len(rows)
+                if pairs > PAIRS:
+                    visit(chosen)
+                    chosen, pairs = {}, 0
             if chosen:
                 visit(chosen)
             rest, many = left, many * 8

@@ -80,8 +80,9 @@ def similarity_links(names: DataFrame, threshold: float) -> DataFrame:
             return node
 
         rows = []
-        for i, name in enumerate(asked, len(known)):
-            for j in block.alike(name, bits[:, i - len(known)], threshold)[0].tolist():
+        # Of two alike names the shorter one finds the other.
+        for i, (name, found) in enumerate(zip(asked, block.no_shorter_alike(asked, bits, threshold)), len(known)):
+            for j in found.tolist():
                 if (one := top(i)) != (other := top(j)):
                     above[one] = other
                     rows.append((name, known[j]))

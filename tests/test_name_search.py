@@ -43,6 +43,9 @@ def test_names_asked_for_together_find_what_each_finds_alone(threshold):
         scores = [ratio_reference(probe, k) for k in known]
         top = max(scores)
         assert (position, score) == ((scores.index(top), top) if top >= threshold else (-1, 0.0))
+    longer = NameBlock(known).no_shorter_alike(asked, bits_of(asked), threshold)
+    for probe, positions in zip(asked, longer, strict=True):
+        assert sorted(positions.tolist()) == [j for j, k in enumerate(known) if len(k) >= len(probe) and ratio_reference(probe, k) >= threshold]
 
 
 def test_few_of_many_names_are_compared_character_by_character(monkeypatch):
